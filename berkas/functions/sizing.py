@@ -1,0 +1,22 @@
+"""Size-checked broadcasts.
+
+Vocabulary tables (question texts, header aliases, the party dimension) are small by
+nature, but nothing forces them to stay small. ``broadcast_if_small`` counts the rows
+first and only then marks the frame for broadcast; a larger frame is left to the
+optimizer, which falls back to a shuffled join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest vocabulary broadcast to every executor, in rows.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berkas import presets
 from berkas.functions import text as tx
 from berkas.operators import corpus
 from berkas.session import tune
@@ -65,3 +66,42 @@ class Job:
     @cached_property
     def constitution_docs(self) -> DataFrame:
         return self.family_docs("perlembagaan")
+
+    @cached_property
+    def party_ids(self) -> DataFrame:
+        return corpus.party_ids(self.t.party_registry)
+
+    def with_party_id(self, docs: DataFrame, default=None) -> DataFrame:
+        return corpus.attach_party_id(docs, self.t.party_registry, default=default)
+
+    @cached_property
+    def processed(self) -> DataFrame:
+        return corpus.processed_paths(self.t.processed_files)
+
+    def unprocessed(self, docs: DataFrame) -> DataFrame:
+        """Documents the ledger does not mark as processed."""
+        return docs.join(self.processed, "doc_key", "left_anti")
+
+    def cert_routes(self, family: str) -> DataFrame:
+        """Certificate documents of one family, as the family's job reads them.
+
+        Branch certificates sit directly in their year folder; flag permits are read only
+        from the one type folder picked per party and year.
+        """
+        docs = self.routes.filter(F.col("family") == family)
+        if family in presets.BRANCH_FAMILIES:
+            docs = docs.filter(F.size(tx.segments("doc_key")) == 6)
+        if family == "bendera":
+            pick = corpus.first_matching_folder(self.t.object_keys, "bendera").select(
+                "party_name", "year_directory", "type_folder"
+            )
+            docs = docs.join(pick, ["party_name", "year_directory", "type_folder"], "left_semi")
+        return docs
+
+    @cached_property
+    def all_cert_routes(self) -> DataFrame:
+        """Every certificate document with each family its path names (no folder pick)."""
+        families = presets.HEAD_OFFICE_FAMILIES + list(presets.BRANCH_FAMILIES)
+        docs = self.routes.filter(F.col("family").isin(families))
+        branch = F.col("family").isin(list(presets.BRANCH_FAMILIES))
+        return docs.filter(~branch | (F.size(tx.segments("doc_key")) == 6))
