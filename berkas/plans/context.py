@@ -21,10 +21,10 @@ from berkas.sources.tables import Tables
 
 
 class Job:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = tune(spark)
         self.root = root
-        self.t = Tables(spark, root)
+        self.t = Tables(spark, root, overrides)
 
     @cached_property
     def blocks(self) -> DataFrame:

@@ -71,3 +71,9 @@ def struct_of(ddl: str) -> T.StructType:
 
 def table_schema(name: str) -> T.StructType:
     return struct_of(TABLES[name])
+
+# Member table of the roster cell audit, merged on (nama, no_kp, tahun, parti).
+MEMBERS = (
+    "nama STRING, no_kp STRING, tahun STRING, parti STRING, jawatan STRING, no_telefon STRING, "
+    "alamat STRING, majikan STRING, jantina STRING"
+)

@@ -48,15 +48,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "berkas") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "berkas",
+                  checkpoint: str | None = None) -> SparkSession:
+    """A local session for tests and trial runs; ``checkpoint`` names its checkpoint folder."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     for key, value in JOB_SQL_OPTIONS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -96,3 +96,14 @@ def split_failed_jobs(responses: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("doc_key", "job_id", "job_status", "reason")
     )
+
+
+def job_pages(responses: DataFrame) -> DataFrame:
+    """``doc_key, job_id, response_no`` of each document's latest job, as the block reader
+    takes them (readable status and a block list)."""
+    pages = latest_job_pages(
+        responses.select("doc_key", "job_id", "response_no", "received_at", "job_status", "blocks")
+    )
+    return pages.filter(
+        F.col("job_status").isin(presets.GOOD_JOB_STATES) & F.col("blocks").isNotNull()
+    ).select("doc_key", "job_id", "response_no")
