@@ -24,7 +24,7 @@ class BranchJob(Job):
 
     @cached_property
     def doc_blocks(self) -> DataFrame:
-        return self.blocks_of(self.docs)
+        return self.materialize(self.blocks_of(self.docs))
 
     @cached_property
     def structure(self) -> DataFrame:

@@ -30,7 +30,7 @@ class CertificateJob(Job):
     @cached_property
     def answers(self) -> DataFrame:
         """Question blocks of every document with their resolved answer texts."""
-        return B.query_answers(self.blocks)
+        return self.materialize(B.query_answers(self.blocks))
 
     def resolved(self, docs: DataFrame, family: str | None = None) -> DataFrame:
         questions = forms.family_questions(self.t.form_questions, family)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from berkas import presets
 from berkas.functions import text as tx
 from berkas.operators import corpus
-from berkas.session import tune
+from berkas.session import checkpoint_dir, tune
 from berkas.sources import ocr
 from berkas.sources.tables import Tables
 
@@ -40,7 +40,8 @@ class Job:
 
     @cached_property
     def docs_with_blocks(self) -> DataFrame:
-        return self.blocks.select("doc_key").distinct()
+        """Documents whose latest readable job returned at least one block."""
+        return ocr.docs_with_blocks(self.t.ocr_responses)
 
     def with_blocks(self, docs: DataFrame) -> DataFrame:
         return docs.join(self.docs_with_blocks, "doc_key", "left_semi")
@@ -48,6 +49,16 @@ class Job:
     def blocks_of(self, docs: DataFrame) -> DataFrame:
         return self.blocks.join(docs.select("doc_key").distinct(), "doc_key", "left_semi")
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+        Jobs whose plans use one derived frame many times (the blocks of their
+        documents) cut the lineage here: later stages neither recompute nor re-shuffle
+        it, since the written frame keeps its ``doc_key`` partitioning.
+        """
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def family_docs(self, family: str, exact_depth: int | None = None) -> DataFrame:
         docs = self.routes.filter(F.col("family") == family)
         if exact_depth is not None:

@@ -22,7 +22,7 @@ class RosterJob(Job):
 
     @cached_property
     def doc_blocks(self) -> DataFrame:
-        return self.blocks_of(self.docs)
+        return self.materialize(self.blocks_of(self.docs))
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -107,3 +107,15 @@ def job_pages(responses: DataFrame) -> DataFrame:
     return pages.filter(
         F.col("job_status").isin(presets.GOOD_JOB_STATES) & F.col("blocks").isNotNull()
     ).select("doc_key", "job_id", "response_no")
+
+
+def docs_with_blocks(responses: DataFrame) -> DataFrame:
+    """``doc_key`` of documents whose latest job has a readable page holding blocks, found
+    from the page rows without flattening any block."""
+    pages = latest_job_pages(
+        responses.select(
+            "doc_key", "job_id", "response_no", "received_at", "job_status",
+            F.size("blocks").alias("_n"),
+        )
+    )
+    return pages.filter(F.col("job_status").isin(presets.GOOD_JOB_STATES) & (F.col("_n") > 0)).select("doc_key").distinct()
