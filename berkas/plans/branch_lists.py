@@ -15,6 +15,8 @@ from berkas.functions.regions import tag_region
 from berkas.operators import branches as BR
 from berkas.operators import quality as Q
 from berkas.plans.context import Job
+from berkas.plans.corpus import FILTER_YEARS_SQL
+from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, sql_strip
 
 
 class BranchJob(Job):
@@ -198,3 +200,129 @@ def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) ->
     store.write_snapshot(flagged, os.path.join(out_dir, "flagged_branches"))
     store.write_snapshot(queue, os.path.join(out_dir, "reprocessing_queue"))
     return Q.run_summary(outcomes)
+
+
+# DuckDB statements over the input tables (registered as views by name) that state the
+# results of the jobs above independently; the tests compare both.
+
+def _region_case(col: str) -> str:
+    from berkas import presets
+
+    arms = " ".join(
+        f"WHEN regexp_matches(lower({col}), '\\b{r.lower()}\\b') THEN '{r}'" for r in presets.REGIONS
+    )
+    return f"CASE WHEN {col} IS NULL OR {col} = '' THEN NULL {arms} END"
+
+
+BRANCH_GRID_SQL = f"""
+WITH {BLOCKS_SQL_CTE},
+routes AS ({FILTER_YEARS_SQL}),
+docs AS (SELECT DISTINCT doc_key FROM routes WHERE doc_key IN (SELECT doc_key FROM blocks)),
+real_pages AS (SELECT DISTINCT doc_key, page FROM blocks WHERE block_type = 'PAGE'),
+b AS (SELECT bl.* FROM blocks bl JOIN docs USING (doc_key) JOIN real_pages USING (doc_key, page)),
+e AS (SELECT el.* FROM edge_list el JOIN docs USING (doc_key) JOIN real_pages USING (doc_key, page)),
+tables AS (
+    SELECT doc_key, block_id AS table_id,
+           row_number() OVER (PARTITION BY doc_key ORDER BY page, top NULLS FIRST, seq) AS table_order
+    FROM b WHERE block_type = 'TABLE'
+),
+cells AS (
+    SELECT t.doc_key, t.block_id AS table_id, t.edge_pos, c.block_id AS cell_id, c.page, c.row_index, c.col_index
+    FROM e t JOIN b c ON c.doc_key = t.doc_key AND c.block_id = t.child_id AND c.page = t.page AND c.block_type = 'CELL'
+    WHERE t.block_type = 'TABLE' AND t.rel_type = 'CHILD'
+),
+texts AS (
+    SELECT l.doc_key, l.block_id AS cell_id,
+           {sql_strip("string_agg(w.text, ' ' ORDER BY l.edge_pos)")} AS text
+    FROM e l JOIN b w ON w.doc_key = l.doc_key AND w.block_id = l.child_id AND w.page = l.page
+                      AND w.block_type IN ('WORD', 'LINE')
+    WHERE l.block_type = 'CELL' AND l.rel_type = 'CHILD'
+    GROUP BY 1, 2
+),
+ct AS (
+    SELECT c.*, coalesce(x.text, '') AS text, t.table_order
+    FROM cells c JOIN tables t USING (doc_key, table_id) LEFT JOIN texts x USING (doc_key, cell_id)
+),
+rows AS (
+    SELECT doc_key, table_id, table_order, row_index, min(page) AS page,
+           max(CASE WHEN col_index = 1 THEN 1 ELSE 0 END) AS has1,
+           coalesce(max_by(text, edge_pos) FILTER (WHERE col_index = 1), '') AS c1,
+           coalesce(max_by(text, edge_pos) FILTER (WHERE col_index = 2), '') AS c2,
+           coalesce(max_by(text, edge_pos) FILTER (WHERE col_index = 3), '') AS c3,
+           coalesce(max_by(text, edge_pos) FILTER (WHERE col_index = 4), '') AS c4
+    FROM ct GROUP BY 1, 2, 3, 4
+),
+flagged AS (
+    SELECT *, row_index = min(row_index) OVER (PARTITION BY doc_key, table_id) AS lowest,
+           (CASE WHEN contains(lower({sql_strip('c1')}), 'bil.') THEN 1 ELSE 0 END
+            + CASE WHEN contains(lower({sql_strip('c2')}), 'rujukan ppm') THEN 1 ELSE 0 END
+            + CASE WHEN contains(lower({sql_strip('c3')}), 'nama cawangan') THEN 1 ELSE 0 END
+            + CASE WHEN contains(lower({sql_strip('c4')}), 'alamat cawangan') THEN 1 ELSE 0 END) AS hits
+    FROM rows
+)
+SELECT doc_key, page, CAST(table_order AS INT) AS table_order, row_index,
+       c1 AS raw_column_1_text, c2 AS raw_column_2_text, c3 AS raw_column_3_text, c4 AS raw_column_4_text
+FROM flagged
+WHERE has1 = 1 AND NOT (lowest AND hits >= 3)
+"""
+
+PARSE_BRANCH_ROWS_SQL = f"""
+WITH grid AS ({BRANCH_GRID_SQL}),
+s AS (
+    SELECT *, {sql_strip('raw_column_1_text')} AS c1s FROM grid
+),
+m AS (
+    SELECT *, regexp_extract(c1s, '(?i)^\\s*(?:bil|no)?\\s*\\.?\\s*(\\d+)\\.?\\s*(.*)?$', 1) AS bil,
+           {sql_strip("regexp_extract(c1s, '(?i)^\\s*(?:bil|no)?\\s*\\.?\\s*(\\d+)\\.?\\s*(.*)?$', 2)")} AS leftover
+    FROM s WHERE regexp_matches(c1s, '(?i)^\\s*(?:bil|no)?\\s*\\.?\\s*(\\d+)\\.?\\s*(.*)?$')
+),
+r AS (
+    SELECT *, {sql_strip("regexp_extract(CASE WHEN " + sql_strip('raw_column_2_text') + " <> '' THEN " + sql_strip('raw_column_2_text') + " ELSE leftover END, '(?i)(PPM/[A-Z0-9\\s\\-\\./]+(?:[\\s-]*\\d+)?)', 1)")} AS rujukan_ppm,
+           {sql_strip('raw_column_3_text')} AS n0, {sql_strip('raw_column_4_text')} AS a0
+    FROM m
+),
+cut AS (
+    SELECT *, {sql_strip("CASE WHEN rujukan_ppm = '' THEN leftover ELSE replace(leftover, rujukan_ppm, '') END")} AS rest
+    FROM r
+),
+p AS (
+    SELECT *,
+           CASE WHEN n0 = '' AND a0 = '' AND leftover <> '' THEN
+                CASE WHEN regexp_matches(rest, '(?s)^(.*?)\\s+(?:-\\s*)?(.*)$')
+                     THEN {sql_strip("regexp_extract(rest, '(?s)^(.*?)\\s+(?:-\\s*)?(.*)$', 1)")} ELSE rest END
+                ELSE n0 END AS nama_cawangan,
+           CASE WHEN n0 = '' AND a0 = '' AND leftover <> '' THEN
+                CASE WHEN regexp_matches(rest, '(?s)^(.*?)\\s+(?:-\\s*)?(.*)$')
+                     THEN {sql_strip("regexp_extract(rest, '(?s)^(.*?)\\s+(?:-\\s*)?(.*)$', 2)")} ELSE '' END
+                ELSE a0 END AS alamat_cawangan
+    FROM cut
+),
+st AS (SELECT *, {_region_case('alamat_cawangan')} AS state FROM p)
+SELECT doc_key, page, table_order, row_index, bil, leftover, rujukan_ppm, nama_cawangan, alamat_cawangan, state,
+       list_filter([CASE WHEN state IS NULL THEN 'Failed to determine state from address' END,
+                    CASE WHEN rujukan_ppm = '' THEN 'Failed to extract rujukan_ppm' END,
+                    CASE WHEN nama_cawangan = '' THEN 'Failed to extract nama_cawangan' END,
+                    CASE WHEN alamat_cawangan = '' THEN 'Failed to extract alamat_cawangan' END], lambda x: x IS NOT NULL) AS reasons,
+       state IS NOT NULL AND rujukan_ppm <> '' AND nama_cawangan <> '' AND alamat_cawangan <> '' AS accepted
+FROM st
+"""
+
+BRANCH_ROWS_SQL = f"""
+SELECT doc_key, page, table_order, row_index, bil, rujukan_ppm, nama_cawangan, alamat_cawangan, state
+FROM ({PARSE_BRANCH_ROWS_SQL}) WHERE accepted
+"""
+
+TAG_REGION_SQL = f"""
+SELECT id, {_region_case('alamat_cawangan')} AS region FROM stored_branches
+"""
+
+PROCESSING_STATE_SQL = """
+WITH s AS (SELECT DISTINCT s3_path FROM stored_branches),
+r AS (SELECT DISTINCT s3_path FROM flagged_branches),
+f AS (SELECT DISTINCT s3_path FROM reprocessing_queue),
+u AS (SELECT s3_path FROM s UNION SELECT s3_path FROM r UNION SELECT s3_path FROM f)
+SELECT u.s3_path, u.s3_path IN (SELECT s3_path FROM s) AS in_stored, u.s3_path IN (SELECT s3_path FROM r) AS in_review,
+       u.s3_path IN (SELECT s3_path FROM f) AS in_failed,
+       u.s3_path IN (SELECT s3_path FROM s) AND u.s3_path NOT IN (SELECT s3_path FROM r) AS complete
+FROM u
+"""

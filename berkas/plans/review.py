@@ -50,3 +50,45 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
 
 def review_backlog(spark: SparkSession, root: str) -> DataFrame:
     return RV.review_backlog(reviewed(Job(spark, root)))
+
+
+# DuckDB statements over the input tables (registered as views by name) that state the
+# results of the jobs above independently; the tests compare both.
+
+REVIEWED_SQL_CTE = """
+dec AS (
+    SELECT id, reviewed_by, reviewed_at, resolution_notes,
+           row_number() OVER (PARTITION BY id ORDER BY reviewed_at DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM review_decisions)
+),
+reviewed AS (
+    SELECT d.id, d.s3_key, d.error_type, d.error_message, d.processed_at, d.sijil_type,
+           CASE WHEN x.id IS NOT NULL THEN true ELSE d.is_reviewed END AS is_reviewed,
+           CASE WHEN x.id IS NOT NULL THEN x.reviewed_by ELSE d.reviewed_by END AS reviewed_by,
+           CASE WHEN x.id IS NOT NULL THEN x.reviewed_at ELSE d.reviewed_at END AS reviewed_at,
+           CASE WHEN x.id IS NOT NULL THEN x.resolution_notes ELSE d.resolution_notes END AS resolution_notes
+    FROM dead_letters d LEFT JOIN (SELECT * FROM dec WHERE rn = 1) x USING (id)
+)
+"""
+
+MARK_REVIEWED_SQL = f"""
+WITH {REVIEWED_SQL_CTE}
+SELECT id, is_reviewed, reviewed_by, reviewed_at, resolution_notes FROM reviewed
+"""
+
+REVIEW_QUEUE_SQL = f"""
+WITH {REVIEWED_SQL_CTE}
+SELECT row_number() OVER (ORDER BY processed_at DESC NULLS LAST, id) AS rank, id, s3_key, error_type,
+       error_message, processed_at
+FROM reviewed WHERE is_reviewed IS NOT TRUE
+"""
+
+REVIEW_BACKLOG_SQL = f"""
+WITH {REVIEWED_SQL_CTE}
+SELECT error_type, sijil_type, count(*) AS n_records,
+       count(*) FILTER (WHERE is_reviewed IS NOT TRUE) AS n_unreviewed,
+       count(DISTINCT s3_key) AS n_documents,
+       count(*) - count(DISTINCT (s3_key, error_message)) AS n_repeats,
+       min(processed_at) FILTER (WHERE is_reviewed IS NOT TRUE) AS oldest_unreviewed
+FROM reviewed GROUP BY 1, 2
+"""

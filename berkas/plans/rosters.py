@@ -11,6 +11,8 @@ from berkas import presets, schemas
 from berkas.operators import headers as H
 from berkas.operators import rosters as R
 from berkas.plans.context import Job
+from berkas.plans.corpus import ROUTE_DOCUMENTS_SQL
+from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, SQL_WS, sql_strip
 from berkas.sources import ocr
 
 
@@ -159,3 +161,48 @@ def approx_distinct_members(spark: SparkSession, root: str) -> DataFrame:
         "party_name", F.regexp_replace("no_kp", "[^0-9]", "").alias("identity")
     )
     return R.approx_distinct(ids, "party_name", "identity").select("party_name", "approx_members", "n_rows")
+
+
+# DuckDB statements over the input tables (registered as views by name) that state the
+# results of the jobs above independently; the tests compare both.
+
+ROSTER_CELLS_SQL = f"""
+WITH {BLOCKS_SQL_CTE},
+docs AS (SELECT doc_key FROM ({ROUTE_DOCUMENTS_SQL}) WHERE family = 'ajk'),
+b AS (SELECT * FROM blocks WHERE doc_key IN (SELECT doc_key FROM docs)),
+tc AS (
+    SELECT *, sum(CASE WHEN block_type = 'TABLE' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY doc_key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS table_no
+    FROM b WHERE block_type IN ('TABLE', 'CELL')
+),
+words AS (
+    SELECT l.doc_key, l.block_id AS cell_id, string_agg(w.text, ' ' ORDER BY l.edge_pos) AS raw
+    FROM edge_list l JOIN b w ON w.doc_key = l.doc_key AND w.block_id = l.child_id AND w.block_type = 'WORD'
+    WHERE l.block_type = 'CELL' AND l.rel_type = 'CHILD'
+    GROUP BY 1, 2
+),
+c AS (
+    SELECT tc.doc_key, tc.seq, tc.page, CAST(tc.table_no AS INT) AS table_no, tc.row_index, tc.col_index,
+           coalesce(w.raw, '') AS raw, tc.confidence
+    FROM tc LEFT JOIN words w ON w.doc_key = tc.doc_key AND w.cell_id = tc.block_id
+    WHERE tc.block_type = 'CELL' AND tc.table_no > 0
+)
+SELECT doc_key, seq, page, table_no, row_index, col_index, raw,
+       {sql_strip(f"regexp_replace(raw, '{SQL_WS}+', ' ', 'g')")} AS content,
+       CAST(CASE WHEN raw = '' THEN 0 ELSE 1 + length(raw) - length(replace(raw, chr(10), '')) END AS INT) AS line_count,
+       confidence
+FROM c
+"""
+
+PAGE_PROGRESS_SQL = f"""
+WITH {BLOCKS_SQL_CTE},
+docs AS (SELECT doc_key FROM ({ROUTE_DOCUMENTS_SQL}) WHERE family = 'ajk' AND doc_key IN (SELECT doc_key FROM blocks)),
+p AS (SELECT doc_key, list_sort(list(DISTINCT response_no)) AS pages FROM good WHERE doc_key IN (SELECT doc_key FROM docs) GROUP BY 1),
+l AS (SELECT s3_path AS doc_key, max(last_processed_page) AS last FROM processed_files GROUP BY 1),
+x AS (SELECT p.doc_key, p.pages, CAST(coalesce(l.last, 0) AS INT) AS last_done FROM p LEFT JOIN l USING (doc_key))
+SELECT doc_key, CAST(len(pages) AS INT) AS total_pages, last_done,
+       CAST(len(pages) - len(list_filter(pages, lambda q: q > last_done)) AS INT) AS done_pages,
+       list_filter(pages, lambda q: q > last_done) AS remaining,
+       len(list_filter(pages, lambda q: q > last_done)) = 0 AS finished
+FROM x
+"""
