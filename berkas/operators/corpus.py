@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from berkas import presets
 from berkas.functions import text as tx
+from berkas.functions.ranking import global_rank
 
 
 def scan_documents(keys: DataFrame) -> DataFrame:
@@ -196,15 +197,15 @@ def party_folders(keys: DataFrame) -> DataFrame:
 def register_parties(keys: DataFrame, registry: DataFrame) -> DataFrame:
     """Next snapshot of the party dimension: new folder names get dense ids after the max.
 
-    The new names are a handful of folders, so numbering them in one ordered window is
-    cheap; existing rows and ids are kept as they are.
+    New names are numbered in binary name order by a distributed ranking; existing rows
+    and ids are kept as they are.
     """
     known = registry.select("s3_party_name")
     new = party_folders(keys).join(known, "s3_party_name", "left_anti")
-    top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    numbered = new.join(F.broadcast(top), how="inner", on=F.lit(True)).withColumn(
-        "id", F.col("_max") + F.row_number().over(Window.orderBy("s3_party_name"))
-    ).select("id", "s3_party_name", F.lit(None).cast("string").alias("party_name"))
+    top = registry.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = global_rank(new, [F.col("s3_party_name")], "id", start=int(top) + 1).select(
+        "id", "s3_party_name", F.lit(None).cast("string").alias("party_name")
+    )
     return registry.select("id", "s3_party_name", "party_name").unionByName(numbered)
 
 

@@ -10,10 +10,9 @@ Three profiles share the alias vocabulary table (``header_aliases``):
   contains or equals.
 
 Matching runs over the *distinct* header texts only. The vocabulary of a profile is
-folded into one row of ordered arrays and attached with a size-checked broadcast
-equi-join on the profile name, so exact and containment tiers are plain array
-expressions in the JVM; only the last, fuzzy tier calls Python, and only for headers
-the cheaper tiers left unresolved.
+size-checked and folded into the expressions as ordered literal arrays, so exact and
+containment tiers are plain array expressions in the JVM with no join; only the last,
+fuzzy tier calls Python, and only for headers the cheaper tiers left unresolved.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from berkas import presets
 from berkas.functions import similarity as S
 from berkas.functions import text as tx
-from berkas.functions.sizing import broadcast_if_small
 
 # Characters kept when a header or alias is reduced for the fuzzy profile.
 _REDUCE = r"(?U)[^a-zA-Z0-9\s\x{1c}-\x{1f}]"
@@ -34,23 +32,44 @@ def reduce_text(c) -> F.Column:
     return F.regexp_replace(tx.col(c), _REDUCE, "")
 
 
-def alias_vocabulary(aliases: DataFrame, profile: str) -> DataFrame:
-    """One row for ``profile``: ``_entries`` = array of struct(priority, field, alias)
-    in priority order, and ``_fields`` = the fields with their first priority."""
-    rows = aliases.filter(F.col("profile") == profile).dropDuplicates(["profile", "field", "alias"])
-    firsts = rows.groupBy("profile", "field").agg(F.min("priority").alias("first_priority"))
-    entries = rows.groupBy("profile").agg(
-        F.array_sort(F.collect_list(F.struct("priority", "field", "alias"))).alias("_entries")
-    )
-    fields = firsts.groupBy("profile").agg(
-        F.array_sort(F.collect_list(F.struct("first_priority", "field"))).alias("_fields")
+# Largest alias vocabulary folded into the matching expressions, in rows.
+MAX_VOCABULARY = 10_000
+
+
+def alias_vocabulary(aliases: DataFrame, profile: str) -> list[tuple[int, str, str]]:
+    """``(priority, field, alias)`` rows of ``profile`` in priority order.
+
+    The vocabulary is configuration, not data: its size is checked and it is fetched
+    once, then folded into the matching expressions as literal arrays, so matching
+    needs no join at all.
+    """
+    rows = (
+        aliases.filter(F.col("profile") == profile)
+        .dropDuplicates(["profile", "field", "alias"])
+        .select("priority", "field", "alias")
+        .limit(MAX_VOCABULARY + 1)
+        .collect()
     )
-    return entries.join(fields, "profile", "inner").withColumnRenamed("profile", "_profile")
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError(f"header vocabulary '{profile}' holds more than {MAX_VOCABULARY} aliases")
+    return sorted((r.priority, r.field, r.alias) for r in rows)
 
 
 def _with_vocabulary(headers: DataFrame, aliases: DataFrame, profile: str) -> DataFrame:
-    vocab = broadcast_if_small(alias_vocabulary(aliases, profile), max_rows=16)
-    return headers.withColumn("_profile", F.lit(profile)).join(vocab, "_profile", "inner")
+    """Adds ``_entries`` (struct priority, field, alias in priority order) and ``_fields``
+    (struct first_priority, field in field order) as literal arrays."""
+    vocab = alias_vocabulary(aliases, profile)
+    firsts: dict[str, int] = {}
+    for priority, field, _ in vocab:
+        firsts.setdefault(field, priority)
+    entries = F.array(*[
+        F.struct(F.lit(p).alias("priority"), F.lit(f).alias("field"), F.lit(a).alias("alias")) for p, f, a in vocab
+    ]).cast("array<struct<priority:int,field:string,alias:string>>")
+    fields = F.array(*[
+        F.struct(F.lit(p).alias("first_priority"), F.lit(f).alias("field"))
+        for f, p in sorted(firsts.items(), key=lambda x: x[1])
+    ]).cast("array<struct<first_priority:int,field:string>>")
+    return headers.withColumns({"_entries": entries, "_fields": fields})
 
 
 def distinct_headers(df: DataFrame, col: str = "content") -> DataFrame:
