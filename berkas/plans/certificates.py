@@ -42,6 +42,23 @@ class CertificateJob(Job):
         docs = self.docs(family)
         return forms.accepted_forms(self.resolved(docs, family), docs, family)
 
+    @cached_property
+    def all_docs(self) -> DataFrame:
+        """Documents of every family as their jobs read them (one row per document and
+        family), written once: all eight families are resolved in one pass."""
+        parts = [self.cert_routes(f) for f in FAMILIES]
+        docs = parts[0]
+        for p in parts[1:]:
+            docs = docs.unionByName(p)
+        return self.materialize(self.with_party_id(self.unprocessed(self.with_blocks(docs))))
+
+    @cached_property
+    def all_resolved(self) -> DataFrame:
+        return self.resolved(self.all_docs)
+
+    def accepted_of_all(self, family: str) -> DataFrame:
+        return forms.accepted_forms(self.all_resolved, self.all_docs, family)
+
 
 def certificates(spark: SparkSession, root: str, family: str) -> DataFrame:
     return CertificateJob(spark, root).accepted(family)
@@ -92,7 +109,7 @@ def form_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def all_accepted(job: CertificateJob) -> DataFrame:
     """Accepted rows of all eight families, fields folded into a map."""
-    parts = [forms.fields_map(job.accepted(f), f) for f in FAMILIES]
+    parts = [forms.fields_map(job.accepted_of_all(f), f) for f in FAMILIES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -101,7 +118,7 @@ def all_accepted(job: CertificateJob) -> DataFrame:
 
 def enforce_contract(spark: SparkSession, root: str) -> DataFrame:
     job = CertificateJob(spark, root)
-    parts = [forms.contract_violations(job.accepted(f), f) for f in FAMILIES]
+    parts = [forms.contract_violations(job.accepted_of_all(f), f) for f in FAMILIES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -32,7 +32,11 @@ class Job:
 
     @cached_property
     def jobs(self) -> DataFrame:
-        return ocr.job_status(self.t.ocr_responses)
+        """Per document: latest job, its status and message, and its block count.
+
+        One row per document, read once from the result pages (the nested block lists
+        are the costly column) and kept in the checkpoint folder for the whole job."""
+        return self.materialize(ocr.job_status(self.t.ocr_responses))
 
     @cached_property
     def routes(self) -> DataFrame:
@@ -41,7 +45,9 @@ class Job:
     @cached_property
     def docs_with_blocks(self) -> DataFrame:
         """Documents whose latest readable job returned at least one block."""
-        return ocr.docs_with_blocks(self.t.ocr_responses)
+        return self.jobs.filter(
+            F.col("job_status").isin(presets.GOOD_JOB_STATES) & (F.col("n_good_blocks") > 0)
+        ).select("doc_key")
 
     def with_blocks(self, docs: DataFrame) -> DataFrame:
         return docs.join(self.docs_with_blocks, "doc_key", "left_semi")

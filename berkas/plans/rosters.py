@@ -32,8 +32,9 @@ class RosterJob(Job):
 
     @cached_property
     def header_fields(self) -> DataFrame:
+        # distinct headers are written once, so matching runs per header, not per cell
         heads = H.distinct_headers(self.cells.filter((F.col("table_no") == 1) & (F.col("row_index") == 1)))
-        return H.match_headers_fuzzy(heads, self.t.header_aliases)
+        return H.match_headers_fuzzy(self.materialize(heads), self.t.header_aliases)
 
     @cached_property
     def mapped(self) -> DataFrame:
@@ -60,7 +61,7 @@ class RosterJob(Job):
     @cached_property
     def token_sort_fields(self) -> DataFrame:
         heads = H.distinct_headers(self.cleaned.filter(F.col("row_index") == 1), "cleaned")
-        return H.match_headers_token_sort(heads, self.t.header_aliases)
+        return H.match_headers_token_sort(self.materialize(heads), self.t.header_aliases)
 
     @cached_property
     def triaged(self) -> DataFrame:
@@ -87,7 +88,7 @@ def match_headers(spark: SparkSession, root: str) -> DataFrame:
 def match_headers_token_sort(spark: SparkSession, root: str) -> DataFrame:
     job = RosterJob(spark, root)
     heads = H.distinct_headers(job.cells.filter(F.col("row_index") == 1))
-    return H.match_headers_token_sort(heads, job.t.header_aliases)
+    return H.match_headers_token_sort(job.materialize(heads), job.t.header_aliases)
 
 
 def committee_rosters(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ BLOCK_COLUMNS = [
 ]
 
 _REL_TYPE = "array<struct<type:string,ids:array<string>>>"
+GOOD_STATES = presets.GOOD_JOB_STATES
 
 
 def latest_job_pages(responses: DataFrame) -> DataFrame:
@@ -67,7 +68,8 @@ def read_blocks(responses: DataFrame) -> DataFrame:
 
 
 def job_status(responses: DataFrame) -> DataFrame:
-    """Per document: its latest job, that job's status and message, and its block count."""
+    """Per document: its latest job, that job's status and message, its block count, and
+    the blocks on its readable pages (those the block reader flattens)."""
     pages = latest_job_pages(
         responses.select(
             "doc_key", "job_id", "response_no", "received_at", "job_status", "status_message",
@@ -75,10 +77,12 @@ def job_status(responses: DataFrame) -> DataFrame:
         )
     )
     pages = pages.withColumn("_n", F.greatest(F.col("_n"), F.lit(0)))
+    readable = F.col("job_status").isin(GOOD_STATES)
     return pages.groupBy("doc_key", "job_id").agg(
         F.max_by("job_status", F.struct("received_at", "response_no")).alias("job_status"),
         F.max_by("status_message", F.struct("received_at", "response_no")).alias("status_message"),
         F.sum("_n").cast("bigint").alias("n_blocks"),
+        F.sum(F.when(readable, F.col("_n")).otherwise(0)).cast("bigint").alias("n_good_blocks"),
     )
 
 
