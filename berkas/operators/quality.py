@@ -37,6 +37,20 @@ def document_confidence(blocks: DataFrame, docs: DataFrame, structure: DataFrame
     )
 
 
+def document_flags(accepted: DataFrame, review: DataFrame) -> DataFrame:
+    """Per document: accepted and review row counts, whether it has problems and whether
+    it is partial (both kinds of rows)."""
+    a = accepted.select("doc_key", F.lit(1).alias("_a"), F.lit(0).alias("_r"))
+    r = review.select("doc_key", F.lit(0).alias("_a"), F.lit(1).alias("_r"))
+    counts = a.unionByName(r).groupBy("doc_key").agg(
+        F.sum("_a").cast("bigint").alias("n_accepted"), F.sum("_r").cast("bigint").alias("n_review")
+    )
+    return counts.select(
+        "doc_key", "n_accepted", "n_review", (F.col("n_review") > 0).alias("has_problems"),
+        ((F.col("n_accepted") > 0) & (F.col("n_review") > 0)).alias("is_partial"),
+    )
+
+
 def _two_decimals(c) -> F.Column:
     # DecimalFormat rounds the exact binary value half-to-even, as Python's format does
     return F.regexp_replace(F.format_number(c, 2), ",", "")
@@ -55,14 +69,12 @@ def document_outcomes(
     ``docs``: branch-list documents with OCR results (``doc_key, party_name``);
     ``jobs``: latest job status per document; ``skip_paths``: ``s3_path`` of earlier state.
     """
-    n_acc = accepted.groupBy("doc_key").agg(F.count("*").alias("n_accepted"))
-    n_rev = review.groupBy("doc_key").agg(F.count("*").alias("n_review"))
+    flags = document_flags(accepted, review).select("doc_key", "n_accepted", "n_review")
     skip = skip_paths.select(F.col("s3_path").alias("doc_key"), F.lit(True).alias("_skip")).distinct()
     d = (
         docs.join(jobs.select("doc_key", "job_status", "status_message"), "doc_key", "left")
         .join(confidence.select("doc_key", "confidence"), "doc_key", "left")
-        .join(n_acc, "doc_key", "left")
-        .join(n_rev, "doc_key", "left")
+        .join(flags, "doc_key", "left")
         .join(skip, "doc_key", "left")
         .withColumns({
             "n_accepted": F.coalesce("n_accepted", F.lit(0)).cast("bigint"),

@@ -8,7 +8,7 @@ every later window, aggregation and ``(doc_key, ...)`` join reuses that layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from berkas import presets
@@ -113,13 +113,40 @@ def job_pages(responses: DataFrame) -> DataFrame:
     ).select("doc_key", "job_id", "response_no")
 
 
-def docs_with_blocks(responses: DataFrame) -> DataFrame:
-    """``doc_key`` of documents whose latest job has a readable page holding blocks, found
-    from the page rows without flattening any block."""
-    pages = latest_job_pages(
-        responses.select(
-            "doc_key", "job_id", "response_no", "received_at", "job_status",
-            F.size("blocks").alias("_n"),
-        )
+# One result page as the OCR service returns it; ``{}`` stands for the block struct.
+RESPONSE_FILE_SCHEMA = (
+    "JobStatus STRING, StatusMessage STRING, NextToken STRING, "
+    "DocumentMetadata STRUCT<Pages: INT>, Blocks ARRAY<STRUCT<{}>>"
+)
+
+
+def read_response_files(spark: SparkSession, root: str) -> DataFrame:
+    """OCR results saved as one JSON file per document, ``<root>/<doc_key>.json``, each
+    holding the list of result pages the service returned; shaped like ``ocr_responses``.
+
+    Files are read whole (``wholetext``) and parsed with the declared schema; a file that
+    does not parse gives a NULL block list, which the failed-job triage reports. The
+    document key is the file path below ``root`` without ``.json``.
+    """
+    from berkas import schemas
+
+    page = RESPONSE_FILE_SCHEMA.replace("{}", schemas.RAW_BLOCK)
+    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
+    base = F.regexp_replace(F.lit(root.rstrip("/") + "/"), r"^file:/*", "/")
+    # input_file_name() is percent-encoded; '+' is literal there, so keep it through decoding
+    decoded = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"^file:/*", "/")
+    key = F.regexp_replace(F.substr(path, F.length(base) + 1), r"\.json$", "")
+    parsed = raw.select(key.alias("doc_key"), F.from_json("value", f"ARRAY<STRUCT<{page}>>").alias("pages"))
+    pages = parsed.select("doc_key", F.posexplode_outer("pages").alias("_i", "p"))
+    return pages.select(
+        "doc_key",
+        F.concat(F.lit("file:"), F.col("doc_key")).alias("job_id"),
+        (F.coalesce(F.col("_i"), F.lit(0)) + 1).cast("int").alias("response_no"),
+        F.coalesce(F.col("p.JobStatus"), F.lit("FAILED")).alias("job_status"),
+        F.when(F.col("p").isNull(), F.lit("Unreadable result file")).otherwise(F.col("p.StatusMessage")).alias("status_message"),
+        F.col("p.NextToken").alias("next_token"),
+        F.col("p.DocumentMetadata.Pages").alias("document_pages"),
+        F.current_timestamp().alias("received_at"),
+        F.col("p.Blocks").alias("blocks"),
     )
-    return pages.filter(F.col("job_status").isin(presets.GOOD_JOB_STATES) & (F.col("_n") > 0)).select("doc_key").distinct()
