@@ -26,7 +26,7 @@ def store_blocks(spark: SparkSession, root: str, path: str) -> DataFrame:
 
 
 def split_failed_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return ocr.split_failed_jobs(Job(spark, root).t.ocr_responses)
+    return ocr.failed_jobs(Job(spark, root).jobs)
 
 
 def archive_blocks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def ocr_quality_by_family(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(word & (F.col("confidence") < LOW_WORD_CONFIDENCE)).alias("n_low_words"),
     )
     with_results = job.t.ocr_responses.select("doc_key").distinct().withColumn("_has", F.lit(1))
-    failed = ocr.split_failed_jobs(job.t.ocr_responses).select("doc_key").withColumn("_failed", F.lit(1))
+    failed = ocr.failed_jobs(job.jobs).select("doc_key").withColumn("_failed", F.lit(1))
     docs = routes.join(with_results, "doc_key", "left").join(failed, "doc_key", "left").join(per_doc, "doc_key", "left")
     agg = docs.groupBy("family").agg(
         F.count("*").alias("n_documents"),

@@ -18,7 +18,7 @@ def _rejects(spark: SparkSession, root: str):
     certs = CertificateJob(spark, root)
     resolved = certs.resolved(certs.with_blocks(certs.all_cert_routes))
     rosters = RosterJob(spark, root)
-    failed = ocr.split_failed_jobs(certs.t.ocr_responses)
+    failed = ocr.failed_jobs(certs.jobs)
     return resolved, rosters, failed
 
 

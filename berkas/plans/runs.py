@@ -58,7 +58,7 @@ def _finish(spark, state, state_dir, gathered, done, run_ts, counts):
 
 
 def _failed_jobs(job: Job, docs: DataFrame) -> DataFrame:
-    failed = ocr.split_failed_jobs(job.t.ocr_responses).join(docs.select("doc_key"), "doc_key", "left_semi")
+    failed = ocr.failed_jobs(job.jobs).join(docs.select("doc_key"), "doc_key", "left_semi")
     return RV.failed_job_dead_letters(failed)
 
 

@@ -88,7 +88,11 @@ def job_status(responses: DataFrame) -> DataFrame:
 
 def split_failed_jobs(responses: DataFrame) -> DataFrame:
     """Documents whose latest OCR job failed, never finished or returned no block."""
-    jobs = job_status(responses)
+    return failed_jobs(job_status(responses))
+
+
+def failed_jobs(jobs: DataFrame) -> DataFrame:
+    """Failed documents from a ``job_status`` summary (one row per document)."""
     reason = (
         F.when(F.col("job_status") == "FAILED",
                F.concat(F.lit("Processing failed: "), F.coalesce("status_message", F.lit(""))))
