@@ -326,3 +326,14 @@ SELECT u.s3_path, u.s3_path IN (SELECT s3_path FROM s) AS in_stored, u.s3_path I
        u.s3_path IN (SELECT s3_path FROM s) AND u.s3_path NOT IN (SELECT s3_path FROM r) AS complete
 FROM u
 """
+
+DROP_POSITIONAL_HEADER_SQL = BRANCH_GRID_SQL.rsplit("SELECT doc_key, page, CAST(table_order AS INT)", 1)[0] + """
+SELECT doc_key, CAST(table_order AS INT) AS table_order, row_index, CAST(hits AS INT) AS hits, hits >= 3 AS dropped
+FROM flagged WHERE lowest
+"""
+
+DROP_STORED_ROWS_SQL = f"""
+SELECT doc_key, table_order, row_index, bil, accepted
+FROM ({PARSE_BRANCH_ROWS_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM stored_branches s WHERE s.s3_path = p.doc_key AND s.bil = p.bil)
+"""

@@ -283,3 +283,12 @@ per_doc AS (SELECT doc_key, string_agg(text, chr(10) ORDER BY line_no) AS text,
 SELECT d.doc_key, coalesce(p.text, '') AS text, CAST(coalesce(p.n, 0) AS INT) AS n_lines
 FROM docs d LEFT JOIN per_doc p USING (doc_key)
 """
+
+NORMALIZE_CELLS_SQL = f"""
+WITH t AS ({CELL_TEXT_SQL})
+SELECT doc_key, cell_id,
+       CASE WHEN words_text = '' THEN '' ELSE {sql_strip(f"regexp_replace(words_text, '{SQL_WS}+', ' ', 'g')")} END AS content,
+       CAST(CASE WHEN words_text = '' THEN 0 ELSE 1 + length(words_text) - length(replace(words_text, chr(10), '')) END AS INT)
+           AS line_count
+FROM t
+"""

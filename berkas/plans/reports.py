@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berkas.plans.context import Job
+from berkas.plans.corpus import ROUTE_DOCUMENTS_SQL
+from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, FAILED_JOBS_SQL
 from berkas.sources import ocr
 
 LOW_WORD_CONFIDENCE = 80.0
@@ -59,3 +61,29 @@ def confidence_quantiles(spark: SparkSession, root: str) -> DataFrame:
         "family", "block_type", "n_blocks",
         F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p95"),
     )
+
+
+# DuckDB statement over the input tables (registered as views by name) that states the
+# family report independently; the tests compare both.
+
+OCR_QUALITY_BY_FAMILY_SQL = f"""
+WITH {BLOCKS_SQL_CTE},
+routes AS ({ROUTE_DOCUMENTS_SQL}),
+failed AS ({FAILED_JOBS_SQL}),
+per_doc AS (
+    SELECT doc_key, count(*) AS n_blocks, sum(confidence) AS cs, count(confidence) AS cn,
+           count(*) FILTER (WHERE block_type = 'WORD') AS nw,
+           count(*) FILTER (WHERE block_type = 'WORD' AND confidence < 80) AS nl
+    FROM blocks GROUP BY 1
+),
+d AS (
+    SELECT r.family, r.doc_key, r.doc_key IN (SELECT doc_key FROM ocr_responses) AS has,
+           r.doc_key IN (SELECT doc_key FROM failed) AS failed, p.*
+    FROM routes r LEFT JOIN per_doc p USING (doc_key)
+)
+SELECT family, count(*) AS n_documents, count(*) FILTER (WHERE has) AS n_with_results,
+       count(*) FILTER (WHERE failed) AS n_failed, CAST(coalesce(sum(n_blocks), 0) AS BIGINT) AS n_blocks,
+       CASE WHEN sum(cn) > 0 THEN sum(cs) / sum(cn) END AS mean_confidence,
+       CASE WHEN sum(nw) > 0 THEN sum(nl) / sum(nw) END AS low_word_share
+FROM d GROUP BY family
+"""

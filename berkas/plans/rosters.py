@@ -207,3 +207,33 @@ SELECT doc_key, CAST(len(pages) AS INT) AS total_pages, last_done,
        len(list_filter(pages, lambda q: q > last_done)) = 0 AS finished
 FROM x
 """
+
+_BOILERPLATE = ", ".join(f"'{w}'" for w in presets.BOILERPLATE_WORDS)
+
+STRIP_BOILERPLATE_SQL = f"""
+WITH cells AS ({ROSTER_CELLS_SQL}),
+lines AS (
+    SELECT doc_key, seq, list_transform(string_split(raw, chr(10)), lambda x: {sql_strip('x')}) AS ls FROM cells
+),
+kept AS (
+    SELECT doc_key, seq,
+           list_filter(
+               list_transform(
+                   list_filter(ls, lambda x: x <> '' AND NOT list_bool_or(list_transform([{_BOILERPLATE}], lambda w: contains(lower(x), w)))),
+                   lambda x: regexp_replace(x, '{SQL_WS}+', ' ', 'g')),
+               lambda x: length(x) <= {presets.MAX_LINE_LENGTH}) AS ks
+    FROM lines
+)
+SELECT doc_key, seq, array_to_string(ks, chr(10)) AS cleaned, CAST(len(ks) AS INT) AS n_lines FROM kept
+"""
+
+FIRST_KEYWORD_LINE_SQL = f"""
+WITH {BLOCKS_SQL_CTE},
+docs AS (SELECT DISTINCT doc_key FROM ({ROUTE_DOCUMENTS_SQL}) WHERE family = 'ajk' AND doc_key IN (SELECT doc_key FROM blocks)),
+hits AS (
+    SELECT doc_key, min_by(lower(text), seq) AS party_line FROM blocks
+    WHERE block_type = 'LINE' AND confidence >= 90 AND (contains(lower(text), 'parti') OR contains(lower(text), 'party'))
+    GROUP BY 1
+)
+SELECT d.doc_key, h.party_line FROM docs d LEFT JOIN hits h USING (doc_key)
+"""
