@@ -30,7 +30,8 @@ class BranchJob(Job):
 
     @cached_property
     def structure(self) -> DataFrame:
-        return BR.table_structure(self.doc_blocks)
+        # cells with their text feed the grid, the loose-line search and the confidence
+        return self.materialize(BR.table_structure(self.doc_blocks))
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -26,6 +26,20 @@ class Job:
         self.root = root
         self.t = Tables(spark, root, overrides)
 
+    # frames that only depend on the input tables, shared between jobs of one run
+    SHARED = ("blocks", "jobs", "routes", "docs_with_blocks", "processed", "party_ids")
+
+    @classmethod
+    def sharing(cls, other: "Job"):
+        """A job of this kind over the same tables that reuses what ``other`` already
+        derived (the job summary, blocks and routing), instead of deriving it again."""
+        job = cls.__new__(cls)
+        job.spark, job.root, job.t = other.spark, other.root, other.t
+        for name in cls.SHARED:
+            if name in other.__dict__:
+                job.__dict__[name] = other.__dict__[name]
+        return job
+
     @cached_property
     def blocks(self) -> DataFrame:
         return ocr.read_blocks(self.t.ocr_responses)

@@ -17,7 +17,7 @@ from berkas.sources import ocr
 def _rejects(spark: SparkSession, root: str):
     certs = CertificateJob(spark, root)
     resolved = certs.resolved(certs.with_blocks(certs.all_cert_routes))
-    rosters = RosterJob(spark, root)
+    rosters = RosterJob.sharing(certs)
     failed = ocr.failed_jobs(certs.jobs)
     return resolved, rosters, failed
 
