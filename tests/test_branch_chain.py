@@ -1,0 +1,161 @@
+"""The branch-list chain per document (grid, parsing, loose lines, review rows, document
+confidence and outcome), rebuilt in plain Python from the rules over blocks fetched with
+DuckDB, against the Spark jobs."""
+
+import math
+import os
+import re
+
+import pytest
+from compare import duck
+from conftest import data_dir
+
+from berkas import presets
+from berkas.plans import branch_lists
+from berkas.plans.corpus import FILTER_YEARS_SQL
+from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE
+
+FOLDERS = os.environ.get("BERKAS_TEST_FOLDERS", "sf0.01,odd").split(",")
+SERIAL = re.compile(presets.SERIAL_PATTERN, re.IGNORECASE)
+REFERENCE = re.compile(presets.REFERENCE_PATTERN, re.IGNORECASE)
+ORPHAN = re.compile(presets.ORPHAN_LINE_PATTERN, re.IGNORECASE)
+LABELS = presets.BRANCH_HEADER_LABELS
+
+
+def region(address):
+    if not address:
+        return None
+    low = address.lower()
+    for r in presets.REGIONS:
+        if re.search(r"\b" + re.escape(r.lower()) + r"\b", low):
+            return r
+    return None
+
+
+def reasons(state, ref, name, addr):
+    out = [] if state else [presets.REASON_STATE]
+    for value, field in ((ref, "rujukan_ppm"), (name, "nama_cawangan"), (addr, "alamat_cawangan")):
+        if not value:
+            out.append(presets.REASON_MISSING + field)
+    return out
+
+
+def document(blocks, flagged):
+    """(accepted rows, review rows, confidence) of one document's blocks."""
+    by_id = {b["block_id"]: b for b in blocks}
+    pages = {b["page"] for b in blocks if b["block_type"] == "PAGE"}
+    real = [b for b in blocks if b["page"] in pages]
+    kids = lambda b, t: [i for r in (b["relationships"] or []) if r["Type"] == t for i in (r["Ids"] or [])]
+    on_page = {(b["block_id"]) : b for b in real}
+    tables = sorted((b for b in real if b["block_type"] == "TABLE"),
+                    key=lambda b: (b["page"], -math.inf if b["top"] is None else b["top"], b["seq"]))
+    used, grid = set(), []
+    for order, t in enumerate(tables, start=1):
+        rows = {}
+        for cid in kids(t, "CHILD"):
+            c = on_page.get(cid)
+            if not c or c["block_type"] != "CELL" or c["page"] != t["page"]:
+                continue
+            used.add(cid)
+            parts = []
+            for wid in kids(c, "CHILD"):
+                w = on_page.get(wid)
+                if w and w["block_type"] in ("WORD", "LINE") and w["page"] == c["page"]:
+                    used.add(wid)
+                    if w["text"] is not None:
+                        parts.append(w["text"])
+            rows.setdefault(c["row_index"], {})[c["col_index"]] = " ".join(parts).strip()
+        if not rows:
+            continue
+        low = min(rows)
+        for ri in sorted(rows):
+            cells = rows[ri]
+            texts = [cells.get(k, "") for k in range(1, 5)]
+            hits = sum(1 for i, lab in enumerate(LABELS) if lab in texts[i].lower().strip())
+            if (ri == low and hits >= 3) or 1 not in cells:
+                continue
+            grid.append((order, ri, t["page"], texts))
+    accepted, cands = [], []
+    for order, ri, page, (c1, c2, c3, c4) in grid:
+        m = SERIAL.match(c1.strip())
+        if not m:
+            continue
+        bil, left = m.group(1), (m.group(2) or "").strip()
+        src = c2.strip() or left
+        rm = REFERENCE.search(src)
+        ref = rm.group(1).strip() if rm else ""
+        name, addr = c3.strip(), c4.strip()
+        if not name and not addr and left:
+            parts = [p.strip() for p in re.split(r"\s+(?:-\s*)?", left.replace(ref, "").strip(), maxsplit=1) if p.strip()]
+            name = parts[0] if parts else ""
+            addr = parts[1] if len(parts) > 1 else ""
+        state = region(addr)
+        rs = reasons(state, ref, name, addr)
+        if not rs:
+            accepted.append((bil, ref, name, addr, state))
+        else:
+            concat = left and any(r.startswith(presets.REASON_MISSING) for r in rs)
+            text = presets.REASON_CONCATENATED + ",".join(rs) if concat else ", ".join(rs)
+            cands.append(((1, order, ri, 0, 0), bil, page, text, None))
+    good_bils = {a[0] for a in accepted}
+    for b in real:
+        if b["block_type"] != "LINE" or b["block_id"] in used:
+            continue
+        t = (b["text"] or "").strip()
+        m = ORPHAN.match(t)
+        if not m or m.group(1) in good_bils:
+            continue
+        ref, name, addr = m.group(2).strip(), m.group(3).strip(), m.group(4).strip()
+        text = presets.REASON_ORPHAN + ", ".join(reasons(region(addr), ref, name, addr))
+        cands.append(((2, 0, 0, b["top"], b["seq"]), m.group(1), b["page"], text, b["block_id"]))
+    review, seen = [], set()
+    for key, bil, page, text, line in sorted(cands, key=lambda c: c[0]):
+        if (bil, page) in flagged or (bil, page) in seen:
+            continue
+        seen.add((bil, page))
+        review.append((bil, page, text))
+        if line:
+            used.add(line)
+    confs = [by_id[i]["confidence"] for i in used if i in by_id and by_id[i]["confidence"] is not None]
+    if used:
+        conf = sum(confs) / len(confs) if confs else 0.0
+    else:
+        text_confs = [b["confidence"] for b in blocks if b["block_type"] in ("LINE", "WORD") and b["confidence"] is not None]
+        conf = sum(text_confs) / len(text_confs) if text_confs else 0.0
+    return accepted, review, conf
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_branch_chain(spark, folder):
+    root = data_dir(folder)
+    con = duck(root)
+    res = con.execute(f"""
+        WITH {BLOCKS_SQL_CTE}
+        SELECT b.* FROM blocks b WHERE doc_key IN (SELECT doc_key FROM ({FILTER_YEARS_SQL})) ORDER BY doc_key, seq
+    """)
+    names = [d[0] for d in res.description]
+    docs = {}
+    for row in res.fetchall():
+        b = dict(zip(names, row))
+        docs.setdefault(b["doc_key"], []).append(b)
+    flagged = {}
+    for s3, bil, page in con.execute("SELECT s3_path, bil, page_number FROM flagged_branches").fetchall():
+        flagged.setdefault(s3, set()).add((bil, page))
+    want_acc, want_rev, want_conf = {}, {}, {}
+    for doc, blocks in docs.items():
+        a, r, c = document(blocks, flagged.get(doc, set()))
+        want_acc[doc] = sorted(a)
+        want_rev[doc] = sorted(r, key=lambda x: (x[0], x[1]))
+        want_conf[doc] = c
+    job = branch_lists.BranchJob(spark, root)
+    got_acc, got_rev = {}, {}
+    for r in job.accepted.collect():
+        got_acc.setdefault(r.doc_key, []).append((r.bil, r.rujukan_ppm, r.nama_cawangan, r.alamat_cawangan, r.state))
+    for r in job.review.collect():
+        got_rev.setdefault(r.doc_key, []).append((r.bil, r.page, r.reason))
+    assert {k: sorted(v) for k, v in got_acc.items()} == {k: v for k, v in want_acc.items() if v}
+    assert {k: sorted(v, key=lambda x: (x[0], x[1])) for k, v in got_rev.items()} == {k: v for k, v in want_rev.items() if v}
+    got_conf = {r.doc_key: r.confidence for r in job.confidence.collect()}
+    assert set(got_conf) == set(want_conf)
+    for doc, c in want_conf.items():
+        assert got_conf[doc] == pytest.approx(c, abs=1e-9), doc
