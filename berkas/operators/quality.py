@@ -196,3 +196,18 @@ def flag_documents(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
     existing = queue.select("s3_path", "reason", "extraction_confidence")
     new = failed.join(existing.select("s3_path"), "s3_path", "left_anti")
     return existing.unionByName(new)
+
+
+def queue_snapshot(queue: DataFrame, outcomes: DataFrame, run_ts=None) -> DataFrame:
+    """Full next reprocessing queue: existing rows keep id, reason and time; failed
+    documents not queued yet are added with a key-derived id and the run's time."""
+    ts = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
+    nxt = flag_documents(queue, outcomes)
+    old = queue.select(F.col("s3_path").alias("_p"), "id", "processed_at")
+    out = nxt.join(old, nxt.s3_path == old._p, "left")
+    new = F.col("_p").isNull()
+    return out.select(
+        F.when(new, F.xxhash64("s3_path")).otherwise(F.col("id")).alias("id"),
+        "s3_path", "reason", "extraction_confidence",
+        F.when(new, ts).otherwise(F.col("processed_at")).alias("processed_at"),
+    )

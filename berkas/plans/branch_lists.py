@@ -196,7 +196,7 @@ def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) ->
             "raw_column_4_text", "parsed_alamat_cawangan", "state", "reason",
         )
     )
-    queue = Q.flag_documents(t.reprocessing_queue, outcomes)
+    queue = Q.queue_snapshot(t.reprocessing_queue, outcomes)
     store.write_snapshot(stored, os.path.join(out_dir, "stored_branches"))
     store.write_snapshot(flagged, os.path.join(out_dir, "flagged_branches"))
     store.write_snapshot(queue, os.path.join(out_dir, "reprocessing_queue"))

@@ -120,7 +120,15 @@ def run_rosters(spark: SparkSession, root: str, state_dir: str, run_ts: _dt.date
         .unionByName(_failed_jobs(job, job.unprocessed(job.roster_docs)))
         .dropDuplicates(RV.DEAD_LETTER_KEY)
     )
-    done = with_rows.select("doc_key", F.lit(presets.LEDGER_TYPE["ajk"]).alias("sijil_type"))
+    # the ledger records the result pages of each finished roster, written after its rows
+    pages = ocr.job_pages(job.t.ocr_responses).groupBy("doc_key").agg(
+        F.count_distinct("response_no").cast("int").alias("total_pages"),
+        F.max("response_no").cast("int").alias("last_processed_page"),
+    ).withColumn("processed_pages", F.col("total_pages"))
+    done = with_rows.join(pages, "doc_key", "left").select(
+        "doc_key", F.lit(presets.LEDGER_TYPE["ajk"]).alias("sijil_type"),
+        "total_pages", "processed_pages", "last_processed_page",
+    )
     return _finish(spark, state, state_dir, gathered, done, run_ts, {"results/ajk": table.count()})
 
 
@@ -154,3 +162,29 @@ def run_register_parties(spark: SparkSession, root: str, state_dir: str,
     ).checkpoint()
     store.write_state(spark, full, state_dir, "party_registry")
     return _report(spark, {"party_registry": full.count()})
+
+
+def run_tagged_rosters(spark: SparkSession, root: str, state_dir: str,
+                       run_ts: _dt.datetime | None = None) -> DataFrame:
+    """Append tagged-text members to their result table with the document path and audit
+    columns; a rerun adds nothing."""
+    from berkas.plans import tagged
+
+    run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    checkpoint_dir(spark)
+    members = tagged.tagged_rosters(spark, root).withColumn("path", F.col("doc_key"))
+    table = store.write_table(
+        spark, members, os.path.join(state_dir, "results", "tagged_ajk"), ["doc_key", "table_no", "row_no"], run_ts
+    )
+    return _report(spark, {"results/tagged_ajk": table.count()})
+
+
+def run_apply_reviews(spark: SparkSession, root: str, state_dir: str) -> DataFrame:
+    """Write the next dead-letter snapshot with reviewer decisions applied; every other
+    column stays as it was."""
+    checkpoint_dir(spark)
+    t = Job(spark, root).t
+    current = store.read_state(spark, state_dir, "dead_letters", t.dead_letters)
+    nxt = RV.mark_reviewed(current, t.review_decisions).checkpoint()
+    store.write_state(spark, nxt, state_dir, "dead_letters")
+    return _report(spark, {"dead_letters": nxt.count(), "reviewed": nxt.filter("is_reviewed").count()})

@@ -48,3 +48,27 @@ def test_party_registration_keeps_ids(spark, scratch):
     snap = spark.read.parquet(store.latest_version(spark, os.path.join(state, "party_registry")))
     assert snap.filter(F.col("created_date").isNull()).count() == 0
     assert snap.select("id").distinct().count() == snap.count()
+
+
+def test_roster_ledger_records_pages_and_reviews_apply(spark, scratch):
+    root = data_dir("sf0.01")
+    state = os.path.join(scratch, f"state-{uuid.uuid4().hex}")
+    runs.run_rosters(spark, root, state)
+    ledger = spark.read.parquet(store.latest_version(spark, os.path.join(state, "processed_files")))
+    ajk = ledger.filter(F.col("sijil_type") == "AJK").filter(F.col("is_processed"))
+    assert ajk.filter(F.col("last_processed_page").isNull()).count() < ajk.count()
+    report = _counts(runs.run_apply_reviews(spark, root, state))
+    dead = spark.read.parquet(store.latest_version(spark, os.path.join(state, "dead_letters")))
+    assert report["dead_letters"] == dead.count()
+    tagged = _counts(runs.run_tagged_rosters(spark, root, state))
+    assert _counts(runs.run_tagged_rosters(spark, root, state)) == tagged
+
+
+def test_store_blocks_round_trip(spark, scratch):
+    from berkas.plans import ocr_blocks
+
+    root = data_dir("sf0.001")
+    path = os.path.join(scratch, f"blocks-{uuid.uuid4().hex}")
+    stored = ocr_blocks.store_blocks(spark, root, path).drop("relationships")
+    original = ocr_blocks.read_blocks(spark, root).drop("relationships")
+    assert stored.exceptAll(original).count() == 0 and original.exceptAll(stored).count() == 0
