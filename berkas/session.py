@@ -59,6 +59,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "berka
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
