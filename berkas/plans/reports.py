@@ -87,3 +87,54 @@ SELECT family, count(*) AS n_documents, count(*) FILTER (WHERE has) AS n_with_re
        CASE WHEN sum(nw) > 0 THEN sum(nl) / sum(nw) END AS low_word_share
 FROM d GROUP BY family
 """
+
+
+def party_document_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per party and document family: documents in the inventory, with OCR results, with
+    readable blocks, failed OCR jobs, marked processed in the ledger, and still pending
+    (neither processed nor failed), to find parties whose filings are stuck.
+
+    Document-level flags are computed once per document (small joins keyed by
+    ``doc_key``) and only then counted per party, so a party holding a third of all
+    documents is combined map-side.
+    """
+    job = Job(spark, root)
+    routes = job.routes.select("doc_key", "family", "party_name")
+    has = job.t.ocr_responses.select("doc_key").distinct().withColumn("_has", F.lit(True))
+    readable = job.docs_with_blocks.withColumn("_blocks", F.lit(True))
+    failed = ocr.failed_jobs(job.jobs).select("doc_key").withColumn("_failed", F.lit(True))
+    done = job.processed.withColumn("_done", F.lit(True))
+    def flag(c):
+        return F.coalesce(F.col(c), F.lit(False))
+
+    d = (
+        routes.join(has, "doc_key", "left").join(readable, "doc_key", "left")
+        .join(failed, "doc_key", "left").join(done, "doc_key", "left")
+    )
+    return d.groupBy("party_name", "family").agg(
+        F.count("*").alias("n_documents"),
+        F.count_if(flag("_has")).alias("n_with_results"),
+        F.count_if(flag("_blocks")).alias("n_readable"),
+        F.count_if(flag("_failed")).alias("n_failed"),
+        F.count_if(flag("_done")).alias("n_processed"),
+        F.count_if(~flag("_done") & ~flag("_failed")).alias("n_pending"),
+    )
+
+
+PARTY_DOCUMENT_COVERAGE_SQL = f"""
+WITH {BLOCKS_SQL_CTE},
+routes AS ({ROUTE_DOCUMENTS_SQL}),
+failed AS ({FAILED_JOBS_SQL}),
+d AS (
+    SELECT r.party_name, r.family,
+           r.doc_key IN (SELECT doc_key FROM ocr_responses) AS has,
+           r.doc_key IN (SELECT doc_key FROM blocks) AS readable,
+           r.doc_key IN (SELECT doc_key FROM failed) AS failed,
+           r.doc_key IN (SELECT s3_path FROM processed_files WHERE is_processed) AS done
+    FROM routes r
+)
+SELECT party_name, family, count(*) AS n_documents, count(*) FILTER (WHERE has) AS n_with_results,
+       count(*) FILTER (WHERE readable) AS n_readable, count(*) FILTER (WHERE failed) AS n_failed,
+       count(*) FILTER (WHERE done) AS n_processed, count(*) FILTER (WHERE NOT done AND NOT failed) AS n_pending
+FROM d GROUP BY 1, 2
+"""

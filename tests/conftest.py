@@ -7,7 +7,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from berkas.session import local_session  # noqa: E402
+
+def local_session(*args, **kwargs):
+    from berkas.session import local_session as make
+
+    return make(*args, **kwargs)
 
 
 def data_dir(name: str) -> str:

@@ -45,7 +45,10 @@ def document(blocks, flagged):
     by_id = {b["block_id"]: b for b in blocks}
     pages = {b["page"] for b in blocks if b["block_type"] == "PAGE"}
     real = [b for b in blocks if b["page"] in pages]
-    kids = lambda b, t: [i for r in (b["relationships"] or []) if r["Type"] == t for i in (r["Ids"] or [])]
+
+    def kids(b, t):
+        return [i for r in (b["relationships"] or []) if r["Type"] == t for i in (r["Ids"] or [])]
+
     on_page = {(b["block_id"]) : b for b in real}
     tables = sorted((b for b in real if b["block_type"] == "TABLE"),
                     key=lambda b: (b["page"], -math.inf if b["top"] is None else b["top"], b["seq"]))
