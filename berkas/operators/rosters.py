@@ -254,3 +254,41 @@ def approx_distinct(rows: DataFrame, group: str, value: str, small: int = 150, r
         group, F.coalesce("_exact", "_approx").cast("bigint").alias("approx_members"),
         F.col("n_rows").cast("bigint"),
     )
+
+
+def committee_changes(rows: DataFrame) -> DataFrame:
+    """How each party's committee changes from one roster year to its previous one.
+
+    ``rows`` are accepted member rows (``party_name, tahun, no_kp``). Members are identified by the digits of their identity number (rows without one are
+    left out); years are numeric year folders. Per party and year: members, members kept
+    from the party's previous roster year, new members and members who left. The window
+    that finds the previous year runs over distinct (party, year) rows only; members are
+    compared with equi-joins on (party, year, identity), so a large party spreads over
+    many tasks.
+    """
+    ident = F.regexp_replace("no_kp", "[^0-9]", "")
+    year = F.when(F.col("tahun").rlike("^[0-9]+$"), F.col("tahun").try_cast("int"))
+    m = rows.filter(F.col("no_kp").rlike("[0-9]")).select(
+        "party_name", year.alias("year"), ident.alias("identity")
+    ).filter(F.col("year").isNotNull()).distinct()
+    years = m.select("party_name", "year").distinct().withColumn(
+        "previous_year", F.lag("year").over(Window.partitionBy("party_name").orderBy("year"))
+    )
+    prev = m.select("party_name", F.col("year").alias("previous_year"), "identity", F.lit(True).alias("_before"))
+    cur = m.join(years, ["party_name", "year"], "inner").join(prev, ["party_name", "previous_year", "identity"], "left")
+    counts = cur.groupBy("party_name", "year", "previous_year").agg(
+        F.count("*").alias("n_members"),
+        F.count_if(F.coalesce("_before", F.lit(False))).alias("n_kept"),
+    )
+    # members of the previous roster year who are not in this year's roster
+    left_ = (
+        years.filter(F.col("previous_year").isNotNull())
+        .join(m.withColumnRenamed("year", "previous_year"), ["party_name", "previous_year"], "inner")
+        .join(m, ["party_name", "year", "identity"], "left_anti")
+        .groupBy("party_name", "year").agg(F.count("*").alias("n_left"))
+    )
+    return counts.join(left_, ["party_name", "year"], "left").select(
+        "party_name", F.col("year").cast("int"), F.col("previous_year").cast("int"), "n_members", "n_kept",
+        (F.col("n_members") - F.col("n_kept")).alias("n_new"),
+        F.when(F.col("previous_year").isNull(), F.lit(0)).otherwise(F.coalesce("n_left", F.lit(0))).cast("bigint").alias("n_left"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from berkas import presets, schemas
@@ -237,3 +237,8 @@ hits AS (
 )
 SELECT d.doc_key, h.party_line FROM docs d LEFT JOIN hits h USING (doc_key)
 """
+
+
+def committee_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each party's committee changes from one roster year to its previous one."""
+    return R.committee_changes(RosterJob(spark, root).members(skip_processed=False))

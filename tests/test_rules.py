@@ -231,3 +231,18 @@ def test_form_answer_resolution(spark):
     assert got[("s1", "x")] == (None, ["nama_pertubuhan"])
     assert got[("s2", "skc")] == ("A", []) and got[("s2", "x")] == ("A", [])
     assert got[("s3", "x")] == ("", [])
+
+
+def test_committee_changes(spark):
+    # made-up members of two parties over three roster years
+    rows = [("A", "2019", "111"), ("A", "2019", "222"), ("A", "2021", "222"), ("A", "2021", "333"),
+            ("A", "2023", "333"), ("A", "lama", "999"), ("B", "2020", "X-1"), ("B", "2020", None)]
+    df = spark.createDataFrame(rows, "party_name string, tahun string, no_kp string")
+    got = {(r.party_name, r.year): (r.previous_year, r.n_members, r.n_kept, r.n_new, r.n_left)
+           for r in R.committee_changes(df).collect()}
+    assert got == {
+        ("A", 2019): (None, 2, 0, 2, 0),
+        ("A", 2021): (2019, 2, 1, 1, 1),
+        ("A", 2023): (2021, 1, 1, 0, 1),
+        ("B", 2020): (None, 1, 0, 1, 0),
+    }
