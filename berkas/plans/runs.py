@@ -188,3 +188,45 @@ def run_apply_reviews(spark: SparkSession, root: str, state_dir: str) -> DataFra
     nxt = RV.mark_reviewed(current, t.review_decisions).checkpoint()
     store.write_state(spark, nxt, state_dir, "dead_letters")
     return _report(spark, {"dead_letters": nxt.count(), "reviewed": nxt.filter("is_reviewed").count()})
+
+
+def run_branch_lists(spark: SparkSession, root: str, state_dir: str,
+                     run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The branch-list run over state snapshots: documents already stored, flagged or
+    queued are skipped; accepted rows of passing documents, their review rows and failed
+    documents are added to the next snapshots of the three state tables. A second run
+    over the same inputs adds nothing. Returns the run report."""
+    from berkas.operators import quality as Q
+    from berkas.plans.branch_lists import BranchJob
+
+    run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    checkpoint_dir(spark)
+    t = Job(spark, root).t
+    state = {
+        name: store.read_state(spark, state_dir, name, getattr(t, name))
+        for name in ("stored_branches", "flagged_branches", "reprocessing_queue")
+    }
+    job = BranchJob(spark, root, overrides=state)
+    outcomes = job.outcomes.checkpoint()
+    ts = F.lit(run_ts).cast("timestamp")
+    rows = job.accepted.join(outcomes.filter("saves_rows").select("doc_key"), "doc_key", "left_semi")
+    review = job.review.join(outcomes.filter("saves_review").select("doc_key"), "doc_key", "left_semi")
+    stored = state["stored_branches"].unionByName(rows.select(
+        F.xxhash64("doc_key", "table_order", "row_index").alias("id"), F.col("doc_key").alias("s3_path"),
+        "bil", "rujukan_ppm", "nama_cawangan", "alamat_cawangan", "state", ts.alias("processed_at"),
+    ))
+    flagged = state["flagged_branches"].unionByName(review.select(
+        F.xxhash64("doc_key", "bil", "page").alias("id"), F.col("doc_key").alias("s3_path"),
+        F.col("page").alias("page_number"), "row_index", "raw_column_1_text", "bil", "raw_column_2_text",
+        "parsed_rujukan_ppm", "raw_column_3_text", "parsed_nama_cawangan", "raw_column_4_text",
+        "parsed_alamat_cawangan", "state", "reason", ts.alias("processed_at"),
+    ))
+    queue = Q.queue_snapshot(state["reprocessing_queue"], outcomes, run_ts)
+    counts = {}
+    for name, frame in (("stored_branches", stored), ("flagged_branches", flagged), ("reprocessing_queue", queue)):
+        frame = frame.checkpoint()
+        store.write_state(spark, frame, state_dir, name)
+        counts[name] = frame.count()
+    report = Q.run_summary(outcomes).first().asDict()
+    counts.update({k: int(v) for k, v in report.items() if k in ("documents", "full", "partial", "failed", "skipped")})
+    return _report(spark, counts)

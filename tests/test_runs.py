@@ -72,3 +72,14 @@ def test_store_blocks_round_trip(spark, scratch):
     stored = ocr_blocks.store_blocks(spark, root, path).drop("relationships")
     original = ocr_blocks.read_blocks(spark, root).drop("relationships")
     assert stored.exceptAll(original).count() == 0 and original.exceptAll(stored).count() == 0
+
+
+def test_branch_list_second_run_adds_nothing(spark, scratch):
+    root = data_dir("sf0.01")
+    state = os.path.join(scratch, f"state-{uuid.uuid4().hex}")
+    first = _counts(runs.run_branch_lists(spark, root, state))
+    second = _counts(runs.run_branch_lists(spark, root, state))
+    for table in ("stored_branches", "flagged_branches", "reprocessing_queue"):
+        assert second[table] == first[table]
+    assert second["skipped"] == second["documents"]
+    assert first["full"] + first["partial"] + first["failed"] > 0
