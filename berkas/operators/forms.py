@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 from berkas import presets
 from berkas.functions.sizing import broadcast_if_small
 
-ENTRY_TYPE = "struct<field:string,value:string>"
-
-
 def family_questions(questions: DataFrame, family: str | None = None) -> DataFrame:
     """Distinct ``(family, question_text)`` vocabulary rows, optionally of one family."""
     q = questions if family is None else questions.filter(F.col("family") == family)
@@ -146,11 +143,50 @@ def enforce_contract(rows: DataFrame, family: str) -> tuple[DataFrame, DataFrame
     return rows.join(bad.select("doc_key"), "doc_key", "left_anti"), bad
 
 
-def fields_map(rows: DataFrame, family: str) -> DataFrame:
-    """Accepted rows of one family with their fields folded into one map column."""
-    cols = presets.FORM_COLUMNS[family]
-    entries = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in cols])
+META_COLUMNS = ["doc_key", "party_name", "year_directory", "filename"]
+
+
+def _by_family(build) -> F.Column:
+    """One expression choosing, per row, the variant ``build(family)`` of its family."""
+    expr = None
+    for family in presets.FORM_COLUMNS:
+        arm = build(family)
+        expr = F.when(F.col("family") == family, arm) if expr is None else expr.when(F.col("family") == family, arm)
+    return expr
+
+
+def accepted_all(resolved: DataFrame, docs: DataFrame) -> DataFrame:
+    """Accepted documents of every family in one pass: ``doc_key, family, party_name,
+    party_id, year_directory, filename, fields`` where ``fields`` maps each column of the
+    family's result table to its value."""
+    ok = resolved.filter(F.size("missing") == 0).select("doc_key", "family", "values")
+    meta = docs.select("doc_key", "family", "party_name", "party_id", "year_directory", "filename")
+    rows = meta.join(ok, ["doc_key", "family"], "inner")
+
+    def fields(family):
+        cols = presets.FORM_COLUMNS[family]
+        return F.map_from_arrays(F.array(*[F.lit(c) for c in cols]), F.array(*[F.col("values")[c] for c in cols]))
+
     return rows.select(
-        "doc_key", F.lit(family).alias("family"), "party_name", "party_id", "year_directory", "filename",
-        F.map_from_entries(entries).alias("fields"),
+        "doc_key", "family", "party_name", "party_id", "year_directory", "filename", _by_family(fields).alias("fields"),
     )
+
+
+def contract_violations_all(rows: DataFrame) -> DataFrame:
+    """``doc_key, family, violations`` of accepted rows of every family (from
+    ``accepted_all``), checked against each family's widths and NOT NULL columns."""
+
+    def checks(family):
+        limits = width_limits(family)
+        out = []
+        for c in [*META_COLUMNS, *presets.FORM_COLUMNS[family]]:
+            value = F.col(c) if c in META_COLUMNS else F.col("fields")[c]
+            bad = F.lit(False)
+            if c in limits:
+                bad = bad | F.coalesce(F.length(value) > limits[c], F.lit(False))
+            if c in presets.FORM_NOT_NULL:
+                bad = bad | value.isNull()
+            out.append(F.when(bad, F.lit(c)))
+        return F.array_compact(F.array(*out))
+
+    return rows.select("doc_key", "family", _by_family(checks).alias("violations")).filter(F.size("violations") > 0)

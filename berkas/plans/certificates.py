@@ -56,9 +56,6 @@ class CertificateJob(Job):
     def all_resolved(self) -> DataFrame:
         return self.resolved(self.all_docs)
 
-    def accepted_of_all(self, family: str) -> DataFrame:
-        return forms.accepted_forms(self.all_resolved, self.all_docs, family)
-
 
 def certificates(spark: SparkSession, root: str, family: str) -> DataFrame:
     return CertificateJob(spark, root).accepted(family)
@@ -108,21 +105,12 @@ def form_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_accepted(job: CertificateJob) -> DataFrame:
-    """Accepted rows of all eight families, fields folded into a map."""
-    parts = [forms.fields_map(job.accepted_of_all(f), f) for f in FAMILIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Accepted rows of all eight families, fields folded into a map, in one pass."""
+    return forms.accepted_all(job.all_resolved, job.all_docs)
 
 
 def enforce_contract(spark: SparkSession, root: str) -> DataFrame:
-    job = CertificateJob(spark, root)
-    parts = [forms.contract_violations(job.accepted_of_all(f), f) for f in FAMILIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return forms.contract_violations_all(all_accepted(CertificateJob(spark, root)))
 
 
 def certificate_fields(spark: SparkSession, root: str) -> DataFrame:
