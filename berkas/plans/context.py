@@ -77,7 +77,12 @@ class Job:
         it, since the written frame keeps its ``doc_key`` partitioning.
         """
         checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        # cached for the duration of the write, so the plan runs once, not once for the
+        # count and again for the checkpoint files
+        cached = df.persist()
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
 
     def family_docs(self, family: str, exact_depth: int | None = None) -> DataFrame:
         docs = self.routes.filter(F.col("family") == family)
