@@ -142,7 +142,7 @@ def match_headers_token_sort(headers: DataFrame, aliases: DataFrame, min_score:
     """``header, field, score`` under the cell-audit precedence (field NULL when none)."""
     v = _with_vocabulary(headers, aliases, "token_sort").withColumn("_c", token_sort_clean(F.coalesce("header", F.lit(""))))
     c = F.col("_c")
-    employer = c.contains("majikan") | c.contains("employer")
+    employer = F.exists(F.array(*[F.lit(w) for w in presets.EMPLOYER_WORDS]), lambda w: c.contains(w))
     exact_alias = F.get(F.filter("_entries", lambda e: e["alias"] == c), 0)["field"]
     exact_field = F.get(F.filter("_fields", lambda f: F.lower(f["field"]) == c), 0)["field"]
     contained = F.get(F.filter("_entries", lambda e: c.contains(F.lower(e["alias"]))), 0)["field"]
@@ -191,6 +191,6 @@ def match_headers_first_hit(headers: DataFrame, aliases: DataFrame) -> DataFrame
     """``header, field``: employer words, else the first alias equal to or inside the header."""
     v = _with_vocabulary(headers, aliases, "first_hit")
     u = F.upper(F.coalesce("header", F.lit("")))
-    employer = u.contains("MAJIKAN") | u.contains("EMPLOYER")
+    employer = F.exists(F.array(*[F.lit(w.upper()) for w in presets.EMPLOYER_WORDS]), lambda w: u.contains(w))
     first = F.get(F.filter("_entries", lambda e: u.contains(F.upper(e["alias"]))), 0)["field"]
     return v.select("header", F.when(employer, F.lit("employer")).otherwise(first).alias("field"))

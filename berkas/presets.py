@@ -111,7 +111,8 @@ ROSTER_MISSING_PARTY_ID = -1
 TAGGED_FIELDS = [
     "position", "name", "address", "gender", "identification_number", "phone_number", "dob", "employer",
 ]
-TAGGED_EMPLOYER_WORDS = ["MAJIKAN", "EMPLOYER"]
+# Header words that always mean the employer column, whatever else the header says.
+EMPLOYER_WORDS = ["majikan", "employer"]
 
 # Dead-letter error types.
 ERR_MISSING = "MISSING_MANDATORY_FIELDS"
