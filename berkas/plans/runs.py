@@ -139,7 +139,9 @@ def run_constitutions(spark: SparkSession, root: str, state_dir: str, run_ts: _d
     job = Job(spark, root, overrides={"processed_files": state["processed_files"]})
     texts = job.materialize(constitutions.texts(job))
     table = store.write_table(spark, texts, os.path.join(state_dir, "results", "perlembagaan"), ["doc_key"], run_ts)
-    exported = store.export_text(texts, os.path.join(state_dir, "texts")).count()
+    # each run exports into its own folder; a document is exported by the run that made it
+    run_folder = store.new_folder(os.path.join(state_dir, "texts"), "run")
+    exported = store.export_text(texts, run_folder).count()
     gathered = _failed_jobs(job, job.unprocessed(job.constitution_docs)).withColumn("family", F.lit("perlembagaan"))
     done = texts.select("doc_key", F.lit(presets.LEDGER_TYPE["perlembagaan"]).alias("sijil_type"))
     counts = {"results/perlembagaan": table.count(), "texts": exported}
