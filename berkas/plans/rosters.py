@@ -34,7 +34,8 @@ class RosterJob(Job):
     def header_fields(self) -> DataFrame:
         # distinct headers are written once, so matching runs per header, not per cell
         heads = H.distinct_headers(self.cells.filter((F.col("table_no") == 1) & (F.col("row_index") == 1)))
-        return H.match_headers_fuzzy(self.materialize(heads), self.t.header_aliases)
+        # the header map is small and read by several branches of a plan: match once
+        return self.materialize(H.match_headers_fuzzy(self.materialize(heads), self.t.header_aliases))
 
     @cached_property
     def mapped(self) -> DataFrame:
@@ -61,7 +62,7 @@ class RosterJob(Job):
     @cached_property
     def token_sort_fields(self) -> DataFrame:
         heads = H.distinct_headers(self.cleaned.filter(F.col("row_index") == 1), "cleaned")
-        return H.match_headers_token_sort(self.materialize(heads), self.t.header_aliases)
+        return self.materialize(H.match_headers_token_sort(self.materialize(heads), self.t.header_aliases))
 
     @cached_property
     def triaged(self) -> DataFrame:
