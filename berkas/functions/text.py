@@ -60,3 +60,13 @@ def last_segment(c) -> Column:
 def is_pdf_key(c) -> Column:
     c = col(c)
     return (~c.endswith("/")) & F.lower(last_segment(c)).endswith(".pdf")
+
+
+def java_pattern(pattern: str) -> str:
+    """A Python ``re`` pattern for Java's engine with the same whitespace class.
+
+    Java's Unicode ``\\s`` leaves out the separators U+001C to U+001F that Python's
+    ``\\s`` includes; each ``\\s`` becomes the wider class (nested classes are
+    allowed inside a Java character class).
+    """
+    return pattern.replace(r"\s", WS)

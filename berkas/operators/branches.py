@@ -19,10 +19,11 @@ from berkas.functions import text as tx
 from berkas.functions.regions import tag_region
 from berkas.operators import blocks as B
 
-SERIAL = "(?iU)" + presets.SERIAL_PATTERN
-REFERENCE = "(?iU)" + presets.REFERENCE_PATTERN
-ORPHAN = "(?iU)" + presets.ORPHAN_LINE_PATTERN
-NAME_ADDRESS = r"(?sU)^(.*?)" + presets.NAME_ADDRESS_CUT + r"(.*)$"
+# (?d): only '\n' ends a line for '.', '^' and '$', as in Python's re
+SERIAL = "(?iUd)" + tx.java_pattern(presets.SERIAL_PATTERN)
+REFERENCE = "(?iUd)" + tx.java_pattern(presets.REFERENCE_PATTERN)
+ORPHAN = "(?iUd)" + tx.java_pattern(presets.ORPHAN_LINE_PATTERN)
+NAME_ADDRESS = r"(?sUd)^(.*?)" + tx.java_pattern(presets.NAME_ADDRESS_CUT) + r"(.*)$"
 
 RAW_COLUMNS = [f"raw_column_{i}_text" for i in range(1, 5)]
 FIELDS = ["rujukan_ppm", "nama_cawangan", "alamat_cawangan"]

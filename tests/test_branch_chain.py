@@ -4,42 +4,22 @@ DuckDB, against the Spark jobs."""
 
 import math
 import os
-import re
 
 import pytest
 from compare import duck
 from conftest import data_dir
 
+from branch_rules import ORPHAN, parse_row, reasons, region
+
 from berkas import presets
 from berkas.plans import branch_lists
 from berkas.plans.corpus import FILTER_YEARS_SQL
 from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE
 
 FOLDERS = os.environ.get("BERKAS_TEST_FOLDERS", "sf0.01,odd").split(",")
-SERIAL = re.compile(presets.SERIAL_PATTERN, re.IGNORECASE)
-REFERENCE = re.compile(presets.REFERENCE_PATTERN, re.IGNORECASE)
-ORPHAN = re.compile(presets.ORPHAN_LINE_PATTERN, re.IGNORECASE)
 LABELS = presets.BRANCH_HEADER_LABELS
 
 
-def region(address):
-    if not address:
-        return None
-    low = address.lower()
-    for r in presets.REGIONS:
-        if re.search(r"\b" + re.escape(r.lower()) + r"\b", low):
-            return r
-    return None
-
-
-def reasons(state, ref, name, addr):
-    out = [] if state else [presets.REASON_STATE]
-    for value, field in ((ref, "rujukan_ppm"), (name, "nama_cawangan"), (addr, "alamat_cawangan")):
-        if not value:
-            out.append(presets.REASON_MISSING + field)
-    return out
-
-
 def document(blocks, flagged):
     """(accepted rows, review rows, confidence) of one document's blocks."""
     by_id = {b["block_id"]: b for b in blocks}
@@ -80,20 +60,10 @@ def document(blocks, flagged):
             grid.append((order, ri, t["page"], texts))
     accepted, cands = [], []
     for order, ri, page, (c1, c2, c3, c4) in grid:
-        m = SERIAL.match(c1.strip())
-        if not m:
+        parsed = parse_row(c1, c2, c3, c4)
+        if parsed is None:
             continue
-        bil, left = m.group(1), (m.group(2) or "").strip()
-        src = c2.strip() or left
-        rm = REFERENCE.search(src)
-        ref = rm.group(1).strip() if rm else ""
-        name, addr = c3.strip(), c4.strip()
-        if not name and not addr and left:
-            parts = [p.strip() for p in re.split(r"\s+(?:-\s*)?", left.replace(ref, "").strip(), maxsplit=1) if p.strip()]
-            name = parts[0] if parts else ""
-            addr = parts[1] if len(parts) > 1 else ""
-        state = region(addr)
-        rs = reasons(state, ref, name, addr)
+        bil, left, ref, name, addr, state, rs = parsed
         if not rs:
             accepted.append((bil, ref, name, addr, state))
         else:
