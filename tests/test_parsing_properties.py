@@ -33,3 +33,32 @@ def test_parsing_matches_python(spark, data):
         if parsed is not None:
             want[i + 1] = parsed
     assert got == want
+
+
+NAME_PIECES = ["NAMA PERTUBUHAN", "nama pertubuhan", " ", ":", "\n", "\t", "\x1c", "\xa0", "Kelab", "Contoh",
+               "Parti", "PARTY", "multiparty", "Senarai", "-", "名"]
+text = st.lists(st.sampled_from(NAME_PIECES), max_size=12).map("".join)
+
+
+def society_name(s, folder):
+    import re
+
+    m = re.search(r"NAMA PERTUBUHAN\s*:\s*(.*?)\s*(\n|$)", s, re.IGNORECASE)
+    if m and m.group(1).strip():
+        return m.group(1).strip(), "label"
+    for line in s.split("\n"):
+        k = re.search(r"\b(Party|Parti)\b\s*(.*?)$", line, re.IGNORECASE)
+        if k and k.group(0).strip():
+            return k.group(0).strip(), "keyword"
+    return folder, "folder"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(text, min_size=1, max_size=40))
+def test_society_names_match_python(spark, texts):
+    from berkas.operators import tagged as TG
+
+    df = spark.createDataFrame([(f"d{i}", "Folder", t) for i, t in enumerate(texts)],
+                               "doc_key string, party_name string, text string")
+    got = {r.doc_key: (r.society_name, r.source) for r in TG.society_names(df).collect()}
+    assert got == {f"d{i}": society_name(t, "Folder") for i, t in enumerate(texts)}
