@@ -1,8 +1,11 @@
 """Shared inputs of the jobs: the tables of one folder and the frames derived from them.
 
 A ``Job`` is built per call from ``(spark, root)``. Its derived frames are lazy
-DataFrames; Spark plans every job from the raw tables, so nothing is collected or
-cached behind the user's back.
+DataFrames planned from the raw tables, except the few that many branches of one plan
+read (the per-document job summary, a job's document blocks, small header maps): those
+are written once to the session's checkpoint folder (``materialize``) and read back
+from there. Only configuration (header vocabularies, after a size check) and scalars
+reach the driver.
 """
 
 from __future__ import annotations
