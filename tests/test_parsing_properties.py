@@ -62,3 +62,53 @@ def test_society_names_match_python(spark, texts):
                                "doc_key string, party_name string, text string")
     got = {r.doc_key: (r.society_name, r.source) for r in TG.society_names(df).collect()}
     assert got == {f"d{i}": society_name(t, "Folder") for i, t in enumerate(texts)}
+
+
+HEADER_PIECES = ["Nama", "NAMA", "Jawatan", "jawatn", "No.", "K/P", "KP", "IC", "Kad Pengenalan", "Alamat", "Majikan",
+                 "employer", "Tel", "Telefon", "L/P", "Jantina", "Tahun", "Pekerjaan", "Bil", " ", "  ", "\n", "\t",
+                 "\x1c", "\xa0", ".", "/", "-", "(", ")", "dan", "Penuh", "é", "İ"]
+header = st.lists(st.sampled_from(HEADER_PIECES), max_size=6).map("".join)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(header, min_size=1, max_size=60, unique=True))
+def test_header_matching_matches_python(spark, headers):
+    from conftest import data_dir
+    from test_brute_force import fuzzy_match, token_sort_match
+
+    from berkas.operators import headers as H
+
+    aliases = spark.read.parquet(data_dir("sf0.001") + "/header_aliases.parquet")
+    vocab = {p: sorted({(r.field, r.alias, r.priority) for r in aliases.filter(aliases.profile == p).collect()},
+                       key=lambda x: x[2]) for p in ("fuzzy", "token_sort", "first_hit")}
+    df = spark.createDataFrame([(h,) for h in headers], "header string")
+    fuzzy = {r.header: (r.field, r.tier) for r in H.match_headers_fuzzy(df, aliases).collect()}
+    for h in headers:
+        want = fuzzy_match(h, vocab["fuzzy"])
+        assert fuzzy[h] == ((want[0], want[2]) if want else (None, None)), repr(h)
+    ts = {r.header: (r.field, r.score) for r in H.match_headers_token_sort(df, aliases).collect()}
+    for h in headers:
+        assert ts[h] == (token_sort_match(h, vocab["token_sort"]) or (None, None)), repr(h)
+
+
+cell_text = st.lists(st.sampled_from(["Ahli", "Satu", " ", "  ", "\n", "\t", "\x1c", "\xa0", "Tandatangan", "cop",
+                                      "Copy", "seal", "x" * 120, "名"]), max_size=10).map("".join)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(cell_text, min_size=1, max_size=60))
+def test_cell_cleaning_matches_python(spark, texts):
+    from test_brute_force import clean_cell
+
+    from berkas.operators import rosters as R
+    from berkas.operators.blocks import normalize_text
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    content, lines = normalize_text("t")
+    cleaned, n = R.strip_boilerplate("t")
+    got = {r.i: (r.c, r.l, r.k, r.n) for r in df.select("i", content.alias("c"), lines.alias("l"),
+                                                          cleaned.alias("k"), n.alias("n")).collect()}
+    for i, t in enumerate(texts):
+        k = clean_cell(t)
+        want = (" ".join(t.split()) if t else "", t.count("\n") + 1 if t else 0, k, len(k.split("\n")) if k else 0)
+        assert got[i] == want, repr(t)
