@@ -211,3 +211,59 @@ def queue_snapshot(queue: DataFrame, outcomes: DataFrame, run_ts=None) -> DataFr
         "s3_path", "reason", "extraction_confidence",
         F.when(new, ts).otherwise(F.col("processed_at")).alias("processed_at"),
     )
+
+
+def branch_region_changes(stored: DataFrame) -> DataFrame:
+    """Per party, region and branch-list year: branches, and how they changed since the
+    party's previous branch-list year.
+
+    A branch is its upper-cased, trimmed registry reference; the year is the numeric year
+    folder of its document. Each year's branches are compared with the previous year's
+    by a full outer equi-join on (party, region, year, reference), so a large party
+    spreads over many tasks; the window that finds the previous year runs over distinct
+    (party, year) rows only. A NULL region is its own group.
+    """
+    from pyspark.sql import Window
+
+    from berkas.functions import text as tx
+
+    segs = F.split("s3_path", "/", -1)
+    year = F.get(segs, 3)
+    ref = F.upper(tx.strip("rujukan_ppm"))
+    m = stored.select(
+        F.get(segs, 0).alias("party_name"), F.col("state").alias("region"),
+        F.when(year.rlike("^[0-9]+$"), year.try_cast("int")).alias("year"), ref.alias("reference"),
+    ).filter(F.col("year").isNotNull() & (F.coalesce(F.col("reference"), F.lit("")) != "")).distinct()
+    years = m.select("party_name", "year").distinct().withColumn(
+        "previous_year", F.lag("year").over(Window.partitionBy("party_name").orderBy("year"))
+    )
+    # each branch of a year, carried forward to the party's next branch-list year
+    following = years.filter(F.col("previous_year").isNotNull()).select(
+        "party_name", F.col("previous_year").alias("year"), F.col("year").alias("_next")
+    )
+    before = m.join(following, ["party_name", "year"], "inner").select(
+        F.col("party_name").alias("_p"), F.col("region").alias("_r"), F.col("_next").alias("_y"),
+        F.col("reference").alias("_ref"), F.lit(True).alias("_before"),
+    )
+    cur = m.withColumn("_now", F.lit(True))
+    # NULL regions are one group, so the region is matched NULL-safely
+    cond = (
+        (cur.party_name == before._p) & (cur.year == before._y) & (cur.reference == before._ref)
+        & cur.region.eqNullSafe(before._r)
+    )
+    both = cur.join(before, cond, "full_outer").select(
+        F.coalesce("party_name", "_p").alias("party_name"),
+        F.when(F.col("_now").isNotNull(), F.col("region")).otherwise(F.col("_r")).alias("region"),
+        F.coalesce("year", "_y").alias("year"), "_now", "_before",
+    )
+    now, was = F.coalesce("_now", F.lit(False)), F.coalesce("_before", F.lit(False))
+    counts = both.groupBy("party_name", "region", "year").agg(
+        F.count_if(now).alias("n_branches"),
+        F.count_if(now & was).alias("n_kept"),
+        F.count_if(now & ~was).alias("n_new"),
+        F.count_if(~now & was).alias("n_gone"),
+    )
+    return counts.join(years, ["party_name", "year"], "inner").select(
+        "party_name", "region", F.col("year").cast("int"), F.col("previous_year").cast("int"),
+        "n_branches", "n_kept", "n_new", "n_gone",
+    )

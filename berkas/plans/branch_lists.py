@@ -338,3 +338,44 @@ SELECT doc_key, table_order, row_index, bil, accepted
 FROM ({PARSE_BRANCH_ROWS_SQL}) p
 WHERE NOT EXISTS (SELECT 1 FROM stored_branches s WHERE s.s3_path = p.doc_key AND s.bil = p.bil)
 """
+
+
+def branch_region_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per party, region and branch-list year, from the stored branch table: branches
+    kept, new and gone since the party's previous branch-list year."""
+    return Q.branch_region_changes(Job(spark, root).t.stored_branches)
+
+
+BRANCH_REGION_CHANGES_SQL = """
+WITH m AS (
+    SELECT DISTINCT split_part(s3_path, '/', 1) AS party_name, state AS region,
+           TRY_CAST(split_part(s3_path, '/', 4) AS INT) AS year,
+           upper(regexp_replace(rujukan_ppm, '^\\s+|\\s+$', '', 'g')) AS reference
+    FROM stored_branches
+    WHERE regexp_full_match(split_part(s3_path, '/', 4), '[0-9]+')
+      AND coalesce(regexp_replace(rujukan_ppm, '^\\s+|\\s+$', '', 'g'), '') <> ''
+),
+years AS (
+    SELECT party_name, year, lag(year) OVER (PARTITION BY party_name ORDER BY year) AS previous_year
+    FROM (SELECT DISTINCT party_name, year FROM m)
+),
+keys AS (
+    SELECT party_name, region, year FROM m
+    UNION
+    SELECT m.party_name, m.region, y.year FROM m JOIN years y ON y.party_name = m.party_name AND y.previous_year = m.year
+),
+c AS (
+    SELECT k.party_name, k.region, k.year,
+           (SELECT count(*) FROM m WHERE m.party_name = k.party_name AND m.region IS NOT DISTINCT FROM k.region AND m.year = k.year) AS n_branches,
+           (SELECT count(*) FROM m JOIN years y ON y.party_name = m.party_name AND y.previous_year = m.year
+            WHERE m.party_name = k.party_name AND m.region IS NOT DISTINCT FROM k.region AND y.year = k.year
+              AND m.reference IN (SELECT reference FROM m m2 WHERE m2.party_name = k.party_name
+                                  AND m2.region IS NOT DISTINCT FROM k.region AND m2.year = k.year)) AS n_kept,
+           (SELECT count(*) FROM m JOIN years y ON y.party_name = m.party_name AND y.previous_year = m.year
+            WHERE m.party_name = k.party_name AND m.region IS NOT DISTINCT FROM k.region AND y.year = k.year) AS n_before
+    FROM keys k
+)
+SELECT c.party_name, c.region, c.year, y.previous_year, n_branches, n_kept, n_branches - n_kept AS n_new,
+       n_before - n_kept AS n_gone
+FROM c JOIN years y ON y.party_name = c.party_name AND y.year = c.year
+"""

@@ -246,3 +246,23 @@ def test_committee_changes(spark):
         ("A", 2023): (2021, 1, 1, 0, 1),
         ("B", 2020): (None, 1, 0, 1, 0),
     }
+
+
+def test_branch_region_changes(spark):
+    # made-up stored branches of one party over three branch-list years
+    rows = [
+        (1, "P/Cawangan/KMC/2016/a.pdf", "PPM/1", "Johor"), (2, "P/Cawangan/KMC/2016/a.pdf", "ppm/2 ", "Johor"),
+        (3, "P/Cawangan/KMC/2018/b.pdf", "PPM/2", "Johor"), (4, "P/Cawangan/KMC/2018/b.pdf", "PPM/3", "Johor"),
+        (5, "P/Cawangan/KMC/2018/b.pdf", "PPM/9", None), (6, "P/Cawangan/KMC/2020/c.pdf", "PPM/9", None),
+        (7, "P/Cawangan/KMC/lama/d.pdf", "PPM/7", "Johor"), (8, "P/Cawangan/KMC/2020/c.pdf", "", "Perak"),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, s3_path string, rujukan_ppm string, state string")
+    got = {(r.region, r.year): (r.previous_year, r.n_branches, r.n_kept, r.n_new, r.n_gone)
+           for r in Q.branch_region_changes(df).collect()}
+    assert got == {
+        ("Johor", 2016): (None, 2, 0, 2, 0),
+        ("Johor", 2018): (2016, 2, 1, 1, 1),
+        (None, 2018): (2016, 1, 0, 1, 0),
+        ("Johor", 2020): (2018, 0, 0, 0, 2),
+        (None, 2020): (2018, 1, 1, 0, 0),
+    }
