@@ -70,7 +70,10 @@ class Job:
         return docs.join(self.docs_with_blocks, "doc_key", "left_semi")
 
     def blocks_of(self, docs: DataFrame) -> DataFrame:
-        return self.blocks.join(docs.select("doc_key").distinct(), "doc_key", "left_semi")
+        """Blocks of ``docs`` only: the result pages are restricted to those documents
+        before they are flattened, so a job explodes only the pages it reads."""
+        pages = self.t.ocr_responses.join(docs.select("doc_key").distinct(), "doc_key", "left_semi")
+        return ocr.read_blocks(pages)
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and read it from there.
