@@ -31,8 +31,9 @@ class CertificateJob(Job):
 
     @cached_property
     def answers(self) -> DataFrame:
-        """Question blocks of every document with their resolved answer texts."""
-        return self.materialize(B.query_answers(self.blocks))
+        """Question blocks of every certificate document with their resolved answer texts
+        (only certificate pages are flattened)."""
+        return self.materialize(B.query_answers(self.blocks_of(self.all_cert_routes)))
 
     def resolved(self, docs: DataFrame, family: str | None = None) -> DataFrame:
         questions = forms.family_questions(self.t.form_questions, family)
@@ -94,8 +95,9 @@ def branch_name_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answers of every document with question blocks, whatever its folder."""
     job = CertificateJob(spark, root)
-    return forms.form_answers(job.answers, job.t.form_questions)
+    return forms.form_answers(B.query_answers(job.blocks), job.t.form_questions)
 
 
 def form_rejects(spark: SparkSession, root: str) -> DataFrame:
