@@ -22,6 +22,15 @@ _REL_TYPE = "array<struct<type:string,ids:array<string>>>"
 GOOD_STATES = presets.GOOD_JOB_STATES
 
 
+def block_count() -> F.Column:
+    """Blocks on a result page (NULL without a block list), reading one leaf only.
+
+    ``size(blocks)`` makes the scan read every field of every block; the size of the
+    ``Id`` array is the same number, and nested schema pruning then reads only that
+    leaf, a small fraction of the page payload."""
+    return F.size("blocks.Id")
+
+
 def latest_job_pages(responses: DataFrame) -> DataFrame:
     """Result pages of each document's latest job, each ``(job_id, response_no)`` once.
 
@@ -73,7 +82,7 @@ def job_status(responses: DataFrame) -> DataFrame:
     pages = latest_job_pages(
         responses.select(
             "doc_key", "job_id", "response_no", "received_at", "job_status", "status_message",
-            F.coalesce(F.size("blocks"), F.lit(0)).alias("_n"),
+            F.coalesce(block_count(), F.lit(0)).alias("_n"),
         )
     )
     pages = pages.withColumn("_n", F.greatest(F.col("_n"), F.lit(0)))
@@ -110,10 +119,11 @@ def job_pages(responses: DataFrame) -> DataFrame:
     """``doc_key, job_id, response_no`` of each document's latest job, as the block reader
     takes them (readable status and a block list)."""
     pages = latest_job_pages(
-        responses.select("doc_key", "job_id", "response_no", "received_at", "job_status", "blocks")
+        responses.select("doc_key", "job_id", "response_no", "received_at", "job_status",
+                         block_count().alias("_n"))
     )
     return pages.filter(
-        F.col("job_status").isin(presets.GOOD_JOB_STATES) & F.col("blocks").isNotNull()
+        F.col("job_status").isin(presets.GOOD_JOB_STATES) & F.col("_n").isNotNull()
     ).select("doc_key", "job_id", "response_no")
 
 
