@@ -112,3 +112,30 @@ def test_cell_cleaning_matches_python(spark, texts):
         k = clean_cell(t)
         want = (" ".join(t.split()) if t else "", t.count("\n") + 1 if t else 0, k, len(k.split("\n")) if k else 0)
         assert got[i] == want, repr(t)
+
+
+TAG_PIECES = ["_starttblprefix", "_tblsuffix", "_tr", "_tm", "_td", "_tx", "AJK", "Nama", " ", "\n", "\t", "-",
+              "_t", "tr", "名", "\xa0"]
+tagged_text = st.lists(st.sampled_from(TAG_PIECES), max_size=30).map("".join)
+
+
+def explode_python(text):
+    import re
+
+    out = []
+    for t_no, table in enumerate(re.findall(r"_starttblprefix(.*?)_tblsuffix", text, re.DOTALL), start=1):
+        for r_no, row in enumerate(table.strip().split("_tr")[1:], start=1):
+            for c_no, cell in enumerate(row.split("_tm")[0].split("_td")[1:], start=1):
+                out.append((t_no, r_no, c_no, cell.split("_tx")[0].strip()))
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(tagged_text, min_size=1, max_size=40))
+def test_tagged_explode_matches_python(spark, texts):
+    from berkas.operators import tagged as TG
+
+    df = spark.createDataFrame([(f"d{i}", "F", t) for i, t in enumerate(texts)], "doc_key string, party_name string, text string")
+    got = sorted((r.doc_key, r.table_no, r.row_no, r.col_no, r.text) for r in TG.explode_tagged_tables(df).collect())
+    want = sorted((f"d{i}", *c) for i, t in enumerate(texts) for c in explode_python(t))
+    assert got == want
