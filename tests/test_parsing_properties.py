@@ -139,3 +139,34 @@ def test_tagged_explode_matches_python(spark, texts):
     got = sorted((r.doc_key, r.table_no, r.row_no, r.col_no, r.text) for r in TG.explode_tagged_tables(df).collect())
     want = sorted((f"d{i}", *c) for i, t in enumerate(texts) for c in explode_python(t))
     assert got == want
+
+
+tops = st.sampled_from([0.0, 0.1, 0.115, 0.13, 0.3, 0.315, 0.33, 0.5, 0.9, 0.915, 0.9151])
+lines = st.lists(st.tuples(st.sampled_from(["a", "b c", " d ", "", "名", "\xa0e"]), tops), max_size=12)
+
+
+def reflow_python(ls):
+    text, current, last = "", "", None
+    for t, top in ls:
+        if last and abs(top - last) > 0.015:
+            text += current.strip() + "\n"
+            current = ""
+        current += t + " "
+        last = top
+    if current:
+        text += current.strip()
+    return text
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(lines, min_size=1, max_size=20))
+def test_reflow_matches_python(spark, docs):
+    from blocks_builder import block, blocks_df
+
+    from berkas.operators import reflow
+
+    rows = [block(f"d{i}", j, f"l{j}", "LINE", text=t, top=top) for i, ls in enumerate(docs) for j, (t, top) in enumerate(ls)]
+    rows += [block(f"d{i}", 10_000, "p", "PAGE") for i in range(len(docs))]
+    blocks = blocks_df(spark, rows)
+    got = {r.doc_key: r.text for r in reflow.reflow_text(blocks, blocks.select("doc_key").distinct()).collect()}
+    assert got == {f"d{i}": reflow_python(ls) for i, ls in enumerate(docs)}
