@@ -170,3 +170,60 @@ def test_reflow_matches_python(spark, docs):
     blocks = blocks_df(spark, rows)
     got = {r.doc_key: r.text for r in reflow.reflow_text(blocks, blocks.select("doc_key").distinct()).collect()}
     assert got == {f"d{i}": reflow_python(ls) for i, ls in enumerate(docs)}
+
+
+QUESTIONS = ["Q name?", "Q address?", "Q other?"]
+answer_lists = st.lists(st.sampled_from(["A", "B", "", None, "dangling"]), max_size=3)
+queries = st.lists(st.tuples(st.sampled_from(QUESTIONS), answer_lists), max_size=6)
+
+
+def resolve_python(qs):
+    """Per field: last non-empty resolved list wins; one text is the value; several are
+    joined for the joinable field, else missing."""
+    fields = {"Q name?": ("name", True), "Q address?": ("address", False)}
+    won = {}
+    for q, answers in qs:
+        if q not in fields:
+            continue
+        found = [a for a in answers if a != "dangling"]
+        if found:
+            won[fields[q]] = found
+    values = {}
+    for (field, joinable), found in won.items():
+        if len(found) == 1:
+            values[field] = found[0]
+        elif joinable:
+            values[field] = " ".join(a for a in found if a is not None)
+    missing = [f for f in ("name", "address") if f not in values]
+    return values, missing
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(queries, min_size=1, max_size=30))
+def test_form_resolution_matches_python(spark, docs):
+    from blocks_builder import block, blocks_df
+
+    from berkas.operators import forms
+    from berkas.operators.blocks import query_answers
+
+    rows = []
+    for i, qs in enumerate(docs):
+        seq = 0
+        for j, (q, answers) in enumerate(qs):
+            ids = []
+            for k, a in enumerate(answers):
+                ids.append(f"zz{j}{k}" if a == "dangling" else f"a{j}{k}")
+            rows.append(block(f"d{i}", seq, f"q{j}", "QUERY", query=q, answers=ids))
+            seq += 1
+            for k, a in enumerate(answers):
+                if a != "dangling":
+                    rows.append(block(f"d{i}", seq, f"a{j}{k}", "QUERY_RESULT", text=a))
+                    seq += 1
+        rows.append(block(f"d{i}", seq, "p", "PAGE"))
+    vocab = spark.createDataFrame(
+        [("f", "Q name?", "name", 1, True), ("f", "Q address?", "address", 2, False)],
+        "family string, question_text string, field string, position int, joinable boolean")
+    docs_df = spark.createDataFrame([(f"d{i}", "f") for i in range(len(docs))], "doc_key string, family string")
+    got = {r.doc_key: (dict(r["values"]), list(r.missing))
+           for r in forms.resolve_fields(query_answers(blocks_df(spark, rows)), vocab, docs_df).collect()}
+    assert got == {f"d{i}": resolve_python(qs) for i, qs in enumerate(docs)}
