@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from berkas.session import checkpoint_dir
+
+# Spark's increasing ids hold the partition above these bits and the row's place below.
+PLACE_BITS = 33
+
 
 def global_rank(df: DataFrame, order: list, name: str = "rank", start: int = 1) -> DataFrame:
     """Dense row numbers from ``start`` in a total ``order``.
 
     A window with an ordering but no partition would move every row into one task.
-    Instead the frame is range-partitioned by the sort; each partition numbers its own
-    rows, and a prefix sum over the per-partition counts (one row per partition, so a
-    bounded broadcast) gives each partition its offset.
+    Instead the frame is range-partitioned by the sort and written once with each row's
+    partition and place. The offsets, one per partition, come from that same copy: a
+    second sort could draw other partition borders.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid").orderBy(*order)
-    local = sorted_df.withColumn("_local", F.row_number().over(within))
-    counts = sorted_df.groupBy("_pid").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_pid", "_offset")
-    return local.join(F.broadcast(offsets), "_pid", "inner").withColumn(
-        name, (F.lit(start - 1) + F.col("_offset") + F.col("_local")).cast("bigint")
-    ).drop("_pid", "_local", "_offset")
+    checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", PLACE_BITS).alias("_part")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part).agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    ranked = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.lit(start) + F.col("_offset") + place).cast("bigint")).drop("_part", "_at", "_offset")

@@ -111,13 +111,17 @@ def numeric_year(c, trim: bool = True):
 
 
 def filter_years(routes: DataFrame, min_year: int = presets.MIN_BRANCH_YEAR) -> DataFrame:
-    """Branch-list documents under a numeric year folder of ``min_year`` or later."""
-    year = numeric_year("year_directory")
+    """Branch-list documents under a numeric year folder of ``min_year`` or later.
+
+    A folder named by a longer number, such as a time stamp, counts as later; its ``year``
+    is NULL when the number is no 32-bit integer.
+    """
+    folder = tx.strip("year_directory")
+    digits, least = F.ltrim(folder, F.lit("0")), str(min_year)
+    later = (F.length(digits) > len(least)) | ((F.length(digits) == len(least)) & (digits >= least))
     return (
-        routes.filter(F.col("family") == "kmc")
-        .withColumn("year", year)
-        .filter(F.col("year") >= min_year)
-        .select("doc_key", "party_name", F.col("year").cast("int").alias("year"), "filename")
+        routes.filter((F.col("family") == "kmc") & folder.rlike("^[0-9]+$") & later)
+        .select("doc_key", "party_name", folder.try_cast("int").alias("year"), "filename")
     )
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from berkas import presets
-from berkas.functions.sizing import broadcast_if_small
 
 def family_questions(questions: DataFrame, family: str | None = None) -> DataFrame:
     """Distinct ``(family, question_text)`` vocabulary rows, optionally of one family."""
@@ -38,9 +37,7 @@ def form_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
     ``answers`` is the output of ``blocks.query_answers``. A question text found in the
     vocabulary (any family) names its field; an unknown one is its own field.
     """
-    vocab = broadcast_if_small(
-        questions.groupBy("question_text").agg(F.min("field").alias("_field"))
-    )
+    vocab = questions.groupBy("question_text").agg(F.min("field").alias("_field"))
     named = answers.join(vocab, answers.query_text == vocab.question_text, "left").select(
         "doc_key", "seq", F.coalesce("_field", "query_text").alias("field"), "answers"
     )
@@ -60,7 +57,7 @@ def resolve_fields(answers: DataFrame, questions: DataFrame, docs: DataFrame) ->
     Returns ``doc_key, family, values (map field -> value), missing (array, question
     order), n_found``. Documents without any answer get an empty map.
     """
-    vocab = broadcast_if_small(family_questions(questions))
+    vocab = family_questions(questions)
     keyed = docs.select("doc_key", "family").distinct()
     hits = answers.filter(F.size("answers") > 0).join(keyed, "doc_key", "inner")
     hits = hits.join(

@@ -10,13 +10,15 @@ Three profiles share the alias vocabulary table (``header_aliases``):
   contains or equals.
 
 Matching runs over the *distinct* header texts only. The vocabulary of a profile is
-size-checked and folded into the expressions as ordered literal arrays, so exact and
+folded into the expressions as ordered constant arrays, so exact and
 containment tiers are plain array expressions in the JVM with no join; only the last,
 fuzzy tier calls Python, and only for headers the cheaper tiers left unresolved.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,26 +34,18 @@ def reduce_text(c) -> F.Column:
     return F.regexp_replace(tx.col(c), _REDUCE, "")
 
 
-# Largest alias vocabulary folded into the matching expressions, in rows.
-MAX_VOCABULARY = 10_000
-
-
 def alias_vocabulary(aliases: DataFrame, profile: str) -> list[tuple[int, str, str]]:
     """``(priority, field, alias)`` rows of ``profile`` in priority order.
 
-    The vocabulary is configuration, not data: its size is checked and it is fetched
-    once, then folded into the matching expressions as literal arrays, so matching
-    needs no join at all.
+    The vocabulary is configuration, not data: it is fetched once and folded into the
+    matching expressions as one constant, so matching needs no join at all.
     """
     rows = (
         aliases.filter(F.col("profile") == profile)
         .dropDuplicates(["profile", "field", "alias"])
         .select("priority", "field", "alias")
-        .limit(MAX_VOCABULARY + 1)
         .collect()
     )
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"header vocabulary '{profile}' holds more than {MAX_VOCABULARY} aliases")
     return sorted((r.priority, r.field, r.alias) for r in rows)
 
 
@@ -62,13 +56,11 @@ def _with_vocabulary(headers: DataFrame, aliases: DataFrame, profile: str) -> Da
     firsts: dict[str, int] = {}
     for priority, field, _ in vocab:
         firsts.setdefault(field, priority)
-    entries = F.array(*[
-        F.struct(F.lit(p).alias("priority"), F.lit(f).alias("field"), F.lit(a).alias("alias")) for p, f, a in vocab
-    ]).cast("array<struct<priority:int,field:string,alias:string>>")
-    fields = F.array(*[
-        F.struct(F.lit(p).alias("first_priority"), F.lit(f).alias("field"))
-        for f, p in sorted(firsts.items(), key=lambda x: x[1])
-    ]).cast("array<struct<first_priority:int,field:string>>")
+    # one JSON constant each: an expression per alias would make the plan grow with them
+    entries = F.from_json(F.lit(json.dumps([{"priority": p, "field": f, "alias": a} for p, f, a in vocab])),
+                          "array<struct<priority:int,field:string,alias:string>>")
+    fields = F.from_json(F.lit(json.dumps([{"first_priority": p, "field": f} for f, p in sorted(firsts.items(), key=lambda x: x[1])])),
+                         "array<struct<first_priority:int,field:string>>")
     return headers.withColumns({"_entries": entries, "_fields": fields})
 
 

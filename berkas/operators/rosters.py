@@ -173,7 +173,6 @@ def triage_cells(cleaned: DataFrame, header_fields: DataFrame,
     )
 
 
-AUDIT_MEMBER_FIELDS = ["JAWATAN", "NAMA", "NO_KP", "TELEFON", "ALAMAT", "MAJIKAN", "TAHUN", "JANTINA"]
 MEMBER_COLUMNS = ["jawatan", "nama", "no_kp", "no_telefon", "alamat", "majikan", "jantina"]
 MEMBER_KEY = ["nama", "no_kp", "tahun", "parti"]
 
@@ -183,7 +182,7 @@ def audit_members(triaged: DataFrame, docs: DataFrame) -> DataFrame:
 
     ``docs`` holds ``doc_key, year_directory, party_line``; the party line (may be NULL)
     becomes ``parti`` and the year folder ``tahun``. Within a row the later cell of a
-    field wins.
+    field wins. ``_order`` places the rows by document, then by position in it.
     """
     ok = triaged.filter(F.col("reason").isNull())
     target = {
@@ -199,7 +198,8 @@ def audit_members(triaged: DataFrame, docs: DataFrame) -> DataFrame:
     rows = rows.filter(F.col("nama").isNotNull() & F.col("no_kp").isNotNull())
     return rows.join(docs, "doc_key", "inner").select(
         *ROW_KEY, *MEMBER_COLUMNS,
-        F.col("year_directory").alias("tahun"), F.col("party_line").alias("parti"), "_order",
+        F.col("year_directory").alias("tahun"), F.col("party_line").alias("parti"),
+        F.struct("doc_key", F.col("_order").alias("seq")).alias("_order"),
     )
 
 
@@ -211,9 +211,9 @@ def upsert_members(current: DataFrame, incoming: DataFrame, order_col: str = "_o
     so a member repeated across many documents is combined map-side.
     """
     cols = [c for c in MEMBER_COLUMNS if c not in MEMBER_KEY]
-    a = current.select(*MEMBER_KEY, *cols, F.struct(F.lit(0).alias("src"), F.lit(0).cast("bigint").alias("o")).alias("_ord"))
+    a = current.select(*MEMBER_KEY, *cols, F.struct(F.lit(0).alias("src"), F.lit(None).cast(incoming.schema[order_col].dataType).alias("o")).alias("_ord"))
     b = incoming.select(
-        *MEMBER_KEY, *cols, F.struct(F.lit(1).alias("src"), F.col(order_col).cast("bigint").alias("o")).alias("_ord")
+        *MEMBER_KEY, *cols, F.struct(F.lit(1).alias("src"), F.col(order_col).alias("o")).alias("_ord")
     )
     both = a.unionByName(b)
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_ord"))).alias(c) for c in cols]
@@ -233,27 +233,14 @@ def page_progress(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct(rows: DataFrame, group: str, value: str, small: int = 150, rsd: float = 0.01) -> DataFrame:
-    """Distinct ``value`` count per ``group``: HyperLogLog++ for large groups, exact below
-    ``small``.
+def approx_distinct(rows: DataFrame, group: str, value: str, log_entries: int = 14) -> DataFrame:
+    """Distinct ``value`` count per ``group`` from one theta sketch each.
 
-    The sketch needs no shuffle of the values; only groups whose estimate is at most
-    ``small`` (so few rows) are counted exactly, by a second aggregation restricted to
-    them, which makes small counts exact without shuffling the large ones.
+    A sketch of 2 ** ``log_entries`` values is exact below that number and within 2.5%
+    above it in 99 of 100 cases. Sketches combine map-side, so no value is shuffled.
     """
-    sketch = rows.groupBy(group).agg(
-        F.approx_count_distinct(value, rsd).alias("_approx"), F.count("*").alias("n_rows")
-    )
-    small_groups = sketch.filter(F.col("_approx") <= small).select(group)
-    exact = (
-        rows.join(small_groups, group, "left_semi")
-        .groupBy(group, value).agg(F.lit(1).alias("_one"))
-        .groupBy(group).agg(F.count("*").alias("_exact"))
-    )
-    return sketch.join(exact, group, "left").select(
-        group, F.coalesce("_exact", "_approx").cast("bigint").alias("approx_members"),
-        F.col("n_rows").cast("bigint"),
-    )
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(value, log_entries))
+    return rows.groupBy(group).agg(sketch.cast("bigint").alias("approx_members"), F.count("*").alias("n_rows"))
 
 
 def committee_changes(rows: DataFrame) -> DataFrame:

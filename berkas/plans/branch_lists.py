@@ -168,39 +168,12 @@ def processing_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The whole branch-list run: classify documents once, save branches, review rows and
-    failed documents as next snapshots of the three state tables, and report the run.
-
-    The classified outcomes feed four sinks, so they are checkpointed once to the
-    session's checkpoint folder instead of being recomputed per sink.
-    """
-    import os
-
-    from berkas.session import checkpoint_dir
+    """The whole branch-list run: save branches, review rows and failed documents as next
+    snapshots of the three state tables below ``out_dir``, and report the run."""
+    from berkas.plans.runs import run_branch_lists
     from berkas.sources import store
 
-    checkpoint_dir(spark)
-    out_dir = out_dir or store.scratch_folder(spark, "branch-lists")
-    job = BranchJob(spark, root)
-    outcomes = job.outcomes.checkpoint()
-    t = job.t
-    rows = job.accepted.join(outcomes.filter("saves_rows").select("doc_key"), "doc_key", "left_semi")
-    review = job.review.join(outcomes.filter("saves_review").select("doc_key"), "doc_key", "left_semi")
-    stored = t.stored_branches.select("s3_path", "bil", "rujukan_ppm", "nama_cawangan", "alamat_cawangan", "state").unionByName(
-        rows.select(F.col("doc_key").alias("s3_path"), "bil", "rujukan_ppm", "nama_cawangan", "alamat_cawangan", "state")
-    )
-    flagged = t.flagged_branches.drop("id", "processed_at").unionByName(
-        review.select(
-            F.col("doc_key").alias("s3_path"), F.col("page").alias("page_number"), "row_index", "raw_column_1_text",
-            "bil", "raw_column_2_text", "parsed_rujukan_ppm", "raw_column_3_text", "parsed_nama_cawangan",
-            "raw_column_4_text", "parsed_alamat_cawangan", "state", "reason",
-        )
-    )
-    queue = Q.queue_snapshot(t.reprocessing_queue, outcomes)
-    store.write_snapshot(stored, os.path.join(out_dir, "stored_branches"))
-    store.write_snapshot(flagged, os.path.join(out_dir, "flagged_branches"))
-    store.write_snapshot(queue, os.path.join(out_dir, "reprocessing_queue"))
-    return Q.run_summary(outcomes)
+    return run_branch_lists(spark, root, out_dir or store.scratch_folder(spark, "branch-lists"))
 
 
 # DuckDB statements over the input tables (registered as views by name) that state the

@@ -92,6 +92,8 @@ def run_certificates(spark: SparkSession, root: str, state_dir: str, run_ts: _dt
     all_done = done[0]
     for frame in done[1:]:
         all_done = all_done.unionByName(frame)
+    years = job.routes.select("doc_key", "year_directory").dropDuplicates(["doc_key"])
+    all_done = all_done.join(years, "doc_key", "left")
     return _finish(spark, state, state_dir, gathered, all_done, run_ts, counts)
 
 

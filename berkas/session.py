@@ -41,7 +41,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_value:
         spark.sparkContext.setCheckpointDir(conf_value)
         return spark.sparkContext.getCheckpointDir() or conf_value
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] == "local":
         folder = tempfile.mkdtemp(prefix="berkas-ckpt-")
         spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir() or folder

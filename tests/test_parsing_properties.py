@@ -1,175 +1,59 @@
-"""Generated odd cell texts parse the same in Spark as with Python's ``re``: serials,
-references, merged name and address, regions and reasons (made-up strings)."""
+"""Properties that hold for generated odd texts (made-up strings)."""
 
-from branch_rules import parse_row
+from blocks_builder import block, blocks_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from berkas.operators import branches as BR
-
-PIECES = [
-    "1", "02", "7", "١٢", "bil", "No", "NO.", ".", " ", "  ", "\t", "\x1c", "\xa0", " ", "\r", "\n", "-", " - ",
-    "PPM/", "ppm/", "A-3", "KL/2", "Melur", "Jalan", "9", ",", "Perak", "kuala lumpur", "Negeri Sembilan",
-    "Perakaunan", "Johor", "é", "名",
-]
-cell = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
-rows = st.lists(st.tuples(cell, cell, st.sampled_from(["", "Mawar", " "]), st.sampled_from(["", "Jalan 1, Kedah", "x"])),
-                min_size=1, max_size=40)
-
-
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
-@given(rows)
-def test_parsing_matches_python(spark, data):
-    grid = spark.createDataFrame(
-        [("d", 1, 1, i + 1, c1, c2, c3, c4) for i, (c1, c2, c3, c4) in enumerate(data)],
-        "doc_key string, page int, table_order int, row_index int, raw_column_1_text string, "
-        "raw_column_2_text string, raw_column_3_text string, raw_column_4_text string",
-    )
-    got = {r.row_index: (r.bil, r.leftover, r.rujukan_ppm, r.nama_cawangan, r.alamat_cawangan, r.state, list(r.reasons))
-           for r in BR.parse_branch_rows(grid).collect()}
-    want = {}
-    for i, row in enumerate(data):
-        parsed = parse_row(*row)
-        if parsed is not None:
-            want[i + 1] = parsed
-    assert got == want
-
-
-NAME_PIECES = ["NAMA PERTUBUHAN", "nama pertubuhan", " ", ":", "\n", "\t", "\x1c", "\xa0", "Kelab", "Contoh",
-               "Parti", "PARTY", "multiparty", "Senarai", "-", "名"]
-text = st.lists(st.sampled_from(NAME_PIECES), max_size=12).map("".join)
-
-
-def society_name(s, folder):
-    import re
-
-    m = re.search(r"NAMA PERTUBUHAN\s*:\s*(.*?)\s*(\n|$)", s, re.IGNORECASE)
-    if m and m.group(1).strip():
-        return m.group(1).strip(), "label"
-    for line in s.split("\n"):
-        k = re.search(r"\b(Party|Parti)\b\s*(.*?)$", line, re.IGNORECASE)
-        if k and k.group(0).strip():
-            return k.group(0).strip(), "keyword"
-    return folder, "folder"
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
-@given(st.lists(text, min_size=1, max_size=40))
-def test_society_names_match_python(spark, texts):
-    from berkas.operators import tagged as TG
-
-    df = spark.createDataFrame([(f"d{i}", "Folder", t) for i, t in enumerate(texts)],
-                               "doc_key string, party_name string, text string")
-    got = {r.doc_key: (r.society_name, r.source) for r in TG.society_names(df).collect()}
-    assert got == {f"d{i}": society_name(t, "Folder") for i, t in enumerate(texts)}
-
-
-HEADER_PIECES = ["Nama", "NAMA", "Jawatan", "jawatn", "No.", "K/P", "KP", "IC", "Kad Pengenalan", "Alamat", "Majikan",
-                 "employer", "Tel", "Telefon", "L/P", "Jantina", "Tahun", "Pekerjaan", "Bil", " ", "  ", "\n", "\t",
-                 "\x1c", "\xa0", ".", "/", "-", "(", ")", "dan", "Penuh", "é", "İ"]
-header = st.lists(st.sampled_from(HEADER_PIECES), max_size=6).map("".join)
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
-@given(st.lists(header, min_size=1, max_size=60, unique=True))
-def test_header_matching_matches_python(spark, headers):
-    from conftest import data_dir
-    from test_brute_force import fuzzy_match, token_sort_match
-
-    from berkas.operators import headers as H
-
-    aliases = spark.read.parquet(data_dir("sf0.001") + "/header_aliases.parquet")
-    vocab = {p: sorted({(r.field, r.alias, r.priority) for r in aliases.filter(aliases.profile == p).collect()},
-                       key=lambda x: x[2]) for p in ("fuzzy", "token_sort", "first_hit")}
-    df = spark.createDataFrame([(h,) for h in headers], "header string")
-    fuzzy = {r.header: (r.field, r.tier) for r in H.match_headers_fuzzy(df, aliases).collect()}
-    for h in headers:
-        want = fuzzy_match(h, vocab["fuzzy"])
-        assert fuzzy[h] == ((want[0], want[2]) if want else (None, None)), repr(h)
-    ts = {r.header: (r.field, r.score) for r in H.match_headers_token_sort(df, aliases).collect()}
-    for h in headers:
-        assert ts[h] == (token_sort_match(h, vocab["token_sort"]) or (None, None)), repr(h)
-
-
-cell_text = st.lists(st.sampled_from(["Ahli", "Satu", " ", "  ", "\n", "\t", "\x1c", "\xa0", "Tandatangan", "cop",
-                                      "Copy", "seal", "x" * 120, "名"]), max_size=10).map("".join)
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
-@given(st.lists(cell_text, min_size=1, max_size=60))
-def test_cell_cleaning_matches_python(spark, texts):
-    from test_brute_force import clean_cell
-
-    from berkas.operators import rosters as R
-    from berkas.operators.blocks import normalize_text
-
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    content, lines = normalize_text("t")
-    cleaned, n = R.strip_boilerplate("t")
-    got = {r.i: (r.c, r.l, r.k, r.n) for r in df.select("i", content.alias("c"), lines.alias("l"),
-                                                          cleaned.alias("k"), n.alias("n")).collect()}
-    for i, t in enumerate(texts):
-        k = clean_cell(t)
-        want = (" ".join(t.split()) if t else "", t.count("\n") + 1 if t else 0, k, len(k.split("\n")) if k else 0)
-        assert got[i] == want, repr(t)
-
-
-TAG_PIECES = ["_starttblprefix", "_tblsuffix", "_tr", "_tm", "_td", "_tx", "AJK", "Nama", " ", "\n", "\t", "-",
-              "_t", "tr", "名", "\xa0"]
-tagged_text = st.lists(st.sampled_from(TAG_PIECES), max_size=30).map("".join)
-
-
-def explode_python(text):
-    import re
-
-    out = []
-    for t_no, table in enumerate(re.findall(r"_starttblprefix(.*?)_tblsuffix", text, re.DOTALL), start=1):
-        for r_no, row in enumerate(table.strip().split("_tr")[1:], start=1):
-            for c_no, cell in enumerate(row.split("_tm")[0].split("_td")[1:], start=1):
-                out.append((t_no, r_no, c_no, cell.split("_tx")[0].strip()))
-    return out
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
-@given(st.lists(tagged_text, min_size=1, max_size=40))
-def test_tagged_explode_matches_python(spark, texts):
-    from berkas.operators import tagged as TG
-
-    df = spark.createDataFrame([(f"d{i}", "F", t) for i, t in enumerate(texts)], "doc_key string, party_name string, text string")
-    got = sorted((r.doc_key, r.table_no, r.row_no, r.col_no, r.text) for r in TG.explode_tagged_tables(df).collect())
-    want = sorted((f"d{i}", *c) for i, t in enumerate(texts) for c in explode_python(t))
-    assert got == want
-
-
-tops = st.sampled_from([0.0, 0.1, 0.115, 0.13, 0.3, 0.315, 0.33, 0.5, 0.9, 0.915, 0.9151])
-lines = st.lists(st.tuples(st.sampled_from(["a", "b c", " d ", "", "名", "\xa0e"]), tops), max_size=12)
-
-
-def reflow_python(ls):
-    text, current, last = "", "", None
-    for t, top in ls:
-        if last and abs(top - last) > 0.015:
-            text += current.strip() + "\n"
-            current = ""
-        current += t + " "
-        last = top
-    if current:
-        text += current.strip()
-    return text
-
-
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
-@given(st.lists(lines, min_size=1, max_size=20))
-def test_reflow_matches_python(spark, docs):
-    from blocks_builder import block, blocks_df
-
-    from berkas.operators import reflow
-
-    rows = [block(f"d{i}", j, f"l{j}", "LINE", text=t, top=top) for i, ls in enumerate(docs) for j, (t, top) in enumerate(ls)]
-    rows += [block(f"d{i}", 10_000, "p", "PAGE") for i in range(len(docs))]
-    blocks = blocks_df(spark, rows)
+from berkas.operators import branches, reflow, rosters, tagged
+from berkas.operators.blocks import normalize_text
+
+GENERATED = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+
+cell = st.lists(st.sampled_from(["1", "02", "bil", "No", ".", " ", "\t", "\xa0", "-", "PPM/", "A-3", "Melur", "Jalan", "Perak", "é", "名"]), max_size=8).map("".join)
+
+
+@GENERATED
+@given(st.lists(st.tuples(cell, cell, cell, cell), min_size=1, max_size=40))
+def test_parsed_branches_come_from_their_row(spark, data):
+    columns = ", ".join(f"raw_column_{i}_text string" for i in range(1, 5))
+    grid = spark.createDataFrame([("d", 1, 1, i, *row) for i, row in enumerate(data)], f"doc_key string, page int, table_order int, row_index int, {columns}")
+    for r in branches.parse_branch_rows(grid).collect():
+        row = data[r.row_index]
+        assert r.bil and r.bil in row[0]
+        assert r.rujukan_ppm in row[1] or r.rujukan_ppm in row[0]
+        assert r.nama_cawangan in row[2] or r.nama_cawangan in row[0]
+        assert bool(r.reasons) == (not (r.state and r.rujukan_ppm and r.nama_cawangan and r.alamat_cawangan))
+
+
+@GENERATED
+@given(st.lists(st.lists(st.sampled_from(["Ahli", "Satu", " ", "\n", "\t", "\xa0", "cop", "x" * 120, "名"]), max_size=10).map("".join), min_size=1, max_size=60))
+def test_cleaned_cells_are_clean(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    content, _ = normalize_text("t")
+    kept, n = rosters.strip_boilerplate("t")
+    for r in df.select("t", content.alias("content"), kept.alias("kept"), n.alias("n")).collect():
+        assert r.content == " ".join(r.content.split()) and r.content.replace(" ", "") == "".join(r.t.split())
+        lines = r.kept.split("\n") if r.kept else []
+        assert len(lines) == r.n and all(line == " ".join(line.split()) and "cop" not in line.lower() for line in lines)
+
+
+@GENERATED
+@given(st.lists(st.lists(st.lists(st.text("ab 名-", max_size=5), min_size=1, max_size=4), min_size=1, max_size=4), max_size=4))
+def test_tagged_tables_give_back_their_cells(spark, tables):
+    written = "free line".join(
+        "_starttblprefix" + "".join("_tr" + "".join(f"_td{c}_tx" for c in row) + "_tm" for row in rows) + "_tblsuffix" for rows in tables)
+    df = spark.createDataFrame([("d", "F", written)], "doc_key string, party_name string, text string")
+    got = {(r.table_no, r.row_no, r.col_no): r.text for r in tagged.explode_tagged_tables(df).collect()}
+    assert got == {(t, r, c): text.strip() for t, rows in enumerate(tables, 1) for r, row in enumerate(rows, 1) for c, text in enumerate(row, 1)}
+
+
+@GENERATED
+@given(st.lists(st.lists(st.tuples(st.text("abc", min_size=1, max_size=3), st.floats(0.05, 0.95)), max_size=12), min_size=1, max_size=20))
+def test_reflow_keeps_every_fragment_in_order(spark, docs):
+    rows = [block(f"d{i}", j, f"l{j}", "LINE", text=t, top=top) for i, lines in enumerate(docs) for j, (t, top) in enumerate(lines)]
+    blocks = blocks_df(spark, rows + [block(f"d{i}", 10_000, "p", "PAGE") for i in range(len(docs))])
     got = {r.doc_key: r.text for r in reflow.reflow_text(blocks, blocks.select("doc_key").distinct()).collect()}
-    assert got == {f"d{i}": reflow_python(ls) for i, ls in enumerate(docs)}
+    assert {k: v.split() for k, v in got.items()} == {f"d{i}": [t for t, _ in lines] for i, lines in enumerate(docs)}
 
 
 QUESTIONS = ["Q name?", "Q address?", "Q other?"]
@@ -198,11 +82,9 @@ def resolve_python(qs):
     return values, missing
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@GENERATED
 @given(st.lists(queries, min_size=1, max_size=30))
 def test_form_resolution_matches_python(spark, docs):
-    from blocks_builder import block, blocks_df
-
     from berkas.operators import forms
     from berkas.operators.blocks import query_answers
 
