@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berkas.llm.scratch import Scratch
-from berkas.llm.tokenizing import read_tokenizer, word_encoder
+from berkas.llm.tokenizing import read_tokenizer, text_encoder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
@@ -41,13 +41,13 @@ def cut_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS,
     """Each document's ids with ``end_id`` behind them, as pieces of at most ``size`` tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(definition), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(definition), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for i in range(0, batch.num_rows, BATCH_TEXTS):
                 some = batch.slice(i, BATCH_TEXTS)
                 rows = []
-                for doc_id, ids in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist())):
-                    ids += end
+                for doc_id, text in zip(some.column(0).to_pylist(), some.column(1)):
+                    ids = encode(text.as_py()) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * size)):
                         part = ids[at : at + 4 * size]
                         rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

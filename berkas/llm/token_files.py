@@ -28,14 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from berkas.llm.scratch import Scratch
-from berkas.llm.tokenizing import read_tokenizer, word_encoder
+from berkas.llm.tokenizing import read_tokenizer, text_encoder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 1_000_000
-BATCH_TEXTS = 500
 
 CHUNKS = "part int, chunk int, doc_ids array<bigint>, lengths array<bigint>, plane_sizes array<int>, planes binary"
 
@@ -88,7 +87,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = END_
                         ("lengths", pa.list_(pa.int64())), ("plane_sizes", pa.list_(pa.int32())), ("planes", pa.binary())])
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(definition), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(definition), np.array([end_id], "<u4").tobytes()
         part, number = TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
@@ -98,15 +97,13 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = END_
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, schema.types)], schema=schema)
 
         for batch in batches:
-            for i in range(0, batch.num_rows, BATCH_TEXTS):
-                some = batch.slice(i, BATCH_TEXTS)
-                for doc_id, text_ids in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(text_ids + end)
-                    size += len(ids[-1]) // 4
-                    if size >= CHUNK_IDS:
-                        yield chunk()
-                        doc_ids, ids, size, number = [], [], 0, number + 1
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                doc_ids.append(doc_id)
+                ids.append(encode(text.as_py()) + end)
+                size += len(ids[-1]) // 4
+                if size >= CHUNK_IDS:
+                    yield chunk()
+                    doc_ids, ids, size, number = [], [], 0, number + 1
         if ids:
             yield chunk()
 

@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-# Most distinct words a task remembers the ids of, and words encoded in one call.
-MEMORY_WORDS = 1_000_000
-CALL_WORDS = 5_000
+# Most distinct runs a task remembers the ids of.
+MEMORY_RUNS = 1_000_000
 
-# A full stop or comma that ends a word is a token of its own: "end." is learnt as "end" and ".".
-SENTENCE_END = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
+# How the tokenizer splits a text into the runs that it encodes on their own.
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# The same for texts of ASCII, composed Latin letters and typographic punctuation, of which
+# the normaliser changes nothing but capitals.
+COMMON_TEXT = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ–—‘-”…]*")
+COMMON_RUNS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -29,53 +33,42 @@ def load(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def word_encoder(definition: str) -> Callable[[Iterable[str]], list[bytes]]:
-    """A function from texts to their ids as little-endian unsigned 32-bit integers.
+def text_encoder(definition: str) -> Callable[[str | None], bytes]:
+    """A function from a text to its ids as little-endian unsigned 32-bit integers.
 
-    For tokenizers that lower-case, drop white space and never join words over it: there
-    the ids of a text are those of its words in a row, so each distinct word is encoded
-    once. Words of one call are joined by a special token, at which the tokenizer always
-    cuts; a text that spells a special token is encoded as it is.
+    For tokenizers that lower-case, drop white space and split texts into ``RUNS``: there
+    the ids of a text are those of its runs in a row, so each distinct run is encoded
+    once. A text with other than common characters, or one that spells a special token,
+    is encoded as it is.
     """
     import numpy as np
 
     rules = json.loads(definition)
-    steps = json.dumps(rules.get("normalizer"))
-    if "Lowercase" not in steps or r"\\s+" not in steps or '"Removed"' not in json.dumps(rules.get("pre_tokenizer")):
-        raise ValueError("the tokenizer must lower-case texts and drop white space between words")
-    tokenizer = load(definition)
-    special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-    mark, mark_id = next(iter(special.items()))
-    names = [s.encode().lower() for s in special]
-    known: dict[bytes, bytes] = {}
-
-    def ids_of(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def learn(words: list[bytes]) -> None:
-        for i in range(0, len(words), CALL_WORDS):
-            some = words[i : i + CALL_WORDS]
-            joined = mark.join(w.decode() for w in some) + mark
-            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(some, np.flatnonzero(ids == mark_id).tolist(), strict=True):
-                known[word] = raw[4 * start : 4 * end]
-                start = end + 1
-
-    def encode(texts: Iterable[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            # ASCII letters only: the tokenizer lower-cases the others by its own table
-            raw = (text or "").encode().lower()
-            if any(name in raw for name in names):
-                out.append(ids_of(text))
-                continue
-            words = SENTENCE_END.sub(rb" \1", raw).replace(b"\n", b" ").split(b" ")
-            if len(known) > MEMORY_WORDS:
-                known.clear()
-            if new := set(words).difference(known):
-                learn(sorted(new))
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+    steps, splits = json.dumps(rules.get("normalizer")), json.dumps(rules.get("pre_tokenizer"))
+    if "Lowercase" not in steps or r"\\s+" not in steps or json.dumps(RUNS)[1:-1] not in splits:
+        raise ValueError("the tokenizer must lower-case texts, drop white space and split texts into runs of letters")
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    tokenizer, to_bytes = load(definition), ByteLevel(add_prefix_space=False, use_regex=False)
+    merge = tokenizer.model.tokenize
+    names = [t["content"].lower() for t in rules["added_tokens"]]
+
+    class Known(dict):
+        def __missing__(self, run: str) -> bytes:
+            # the model reads bytes written as characters; those of ASCII are themselves
+            letters = run if run.isascii() else to_bytes.pre_tokenize_str(run)[0][0]
+            ids = self[run] = array("I", [token.id for token in merge(letters)]).tobytes()
+            return ids
+
+    known = Known()
+
+    def encode(text: str | None) -> bytes:
+        text = text or ""
+        lower = text.lower()
+        if not COMMON_TEXT.fullmatch(text) or any(name in lower for name in names):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(known) > MEMORY_RUNS:
+            known.clear()
+        return b"".join(map(known.__getitem__, COMMON_RUNS.findall(lower)))
 
     return encode

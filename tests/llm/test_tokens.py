@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from berkas.llm import packing, token_counts, token_files
-from berkas.llm.tokenizing import read_tokenizer, word_encoder
+from berkas.llm.tokenizing import read_tokenizer, text_encoder
 
 # Made-up texts with what tokenizers treat in their own way.
 ODD = [None, "", " ", "\n\n a  b\t c.", "It's THE end. The end, isn't it?", "<|endoftext|> in <|startoftext|>text", "<|ENDOFTEXT|>", "İstanbul ΣΑΣ. é ́.",
@@ -29,7 +29,7 @@ def definition(name):
 
 WORDS, BYTES = definition("word_bpe_49k.json"), definition("byte_bpe_50k.json")
 WORD_TOKENIZER, BYTE_TOKENIZER = Tokenizer.from_str(WORDS), Tokenizer.from_str(BYTES)
-ENCODE = word_encoder(WORDS)
+ENCODE = text_encoder(WORDS)
 
 
 def ids(text, end):
@@ -37,9 +37,9 @@ def ids(text, end):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.one_of(st.sampled_from("aB'.,s \n\t́<|>"), st.characters(codec="utf-8")), max_size=40))
-def test_word_by_word_encoding(text):
-    assert ENCODE([text])[0] == ids(text, 0)[:-1].tobytes()
+@given(st.text(alphabet=st.one_of(st.sampled_from("aB'.,s5éßÉ–’× \n\t́<|>"), st.characters(codec="utf-8")), max_size=40))
+def test_run_by_run_encoding(text):
+    assert ENCODE(text) == ids(text, 0)[:-1].tobytes()
 
 
 @settings(max_examples=300, deadline=None)
