@@ -220,6 +220,36 @@ def upsert_members(current: DataFrame, incoming: DataFrame, order_col: str = "_o
     return both.groupBy(*MEMBER_KEY).agg(*aggs, F.count("*").alias("n_sources"))
 
 
+REGISTER_COLUMNS = ["jawatan", "telepon", "alamat", "majikan", "jantina", "pdf_location"]
+
+
+def register_entries(triaged: DataFrame, docs: DataFrame) -> DataFrame:
+    """Register entries of the members in accepted cells: a row needs a name and a number.
+
+    ``docs`` holds ``doc_key, year_directory, party_line, received_at``. Each column is a
+    struct of its value and the place it comes from, by which later values win.
+    """
+    ok = triaged.filter(F.col("reason").isNull())
+    cell = {c: F.when(F.col("column_name") == c.upper(), F.struct("col_index", "seq", "content"))
+            for c in ["nama", "no_kp", "jawatan", "telefon", "alamat", "majikan", "jantina"]}
+    rows = ok.groupBy(*ROW_KEY).agg(*[F.max(v)["content"].alias(c) for c, v in cell.items()])
+    rows = rows.filter("nama IS NOT NULL AND no_kp IS NOT NULL").withColumnRenamed("telefon", "telepon").join(docs, "doc_key")
+    place = F.struct("received_at", *ROW_KEY).alias("place")
+    values = {c: F.col("doc_key" if c == "pdf_location" else c) for c in REGISTER_COLUMNS}
+    return rows.select(
+        "nama", "no_kp", F.col("year_directory").alias("tahun"), F.col("party_line").alias("parti"),
+        *[F.when(v.isNotNull(), F.struct(place, v.alias("value"))).alias(c) for c, v in values.items()],
+    )
+
+
+def merge_register(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The next register: per member and column the value from the latest place that has one.
+
+    Neither the order of the rows nor merging the same entries again changes the result.
+    """
+    return stored.unionByName(entries).groupBy(*MEMBER_KEY).agg(*[F.max(c).alias(c) for c in REGISTER_COLUMNS])
+
+
 def page_progress(pages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per document: result pages, pages done per the ledger, the remaining page numbers."""
     per_doc = pages.groupBy("doc_key").agg(F.array_sort(F.collect_set("response_no")).alias("_pages"))

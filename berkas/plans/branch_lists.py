@@ -176,6 +176,30 @@ def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return run_branch_lists(spark, root, out_dir or store.scratch_folder(spark, "branch-lists"))
 
 
+def branch_list_state(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Run the branch-list job on the state below ``state_dir`` and report the state by document."""
+    from berkas.plans.runs import run_branch_lists
+    from berkas.sources import store
+
+    state_dir = state_dir or store.scratch_folder(spark, "branch-lists")
+    t = Job(spark, root).t
+
+    def state() -> DataFrame:
+        tables = [store.read_state(spark, state_dir, name, getattr(t, name)).select("s3_path", F.lit(name).alias("name"))
+                  for name in ("stored_branches", "flagged_branches", "reprocessing_queue")]
+        return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+    before = state().select("s3_path", F.lit(False).alias("is_new")).distinct()
+    run_branch_lists(spark, root, state_dir)
+    after = state().groupBy("s3_path").agg(
+        F.count_if(F.col("name") == "stored_branches").alias("n_stored"),
+        F.count_if(F.col("name") == "flagged_branches").alias("n_flagged"),
+        F.bool_or(F.col("name") == "reprocessing_queue").alias("queued"),
+    )
+    after = after.withColumn("complete", (F.col("n_stored") > 0) & (F.col("n_flagged") == 0))
+    return after.join(before, "s3_path", "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+
+
 # DuckDB statements over the input tables (registered as views by name) that state the
 # results of the jobs above independently; the tests compare both.
 

@@ -29,18 +29,13 @@ class CertificateJob(Job):
             docs = self.unprocessed(docs)
         return self.with_party_id(docs)
 
-    @cached_property
-    def answers(self) -> DataFrame:
-        """Question blocks of every certificate document with their resolved answer texts
-        (only certificate pages are flattened)."""
-        return self.materialize(B.query_answers(self.blocks_of(self.all_cert_routes)))
-
     def resolved(self, docs: DataFrame, family: str | None = None) -> DataFrame:
+        """Resolved fields of ``docs``; only their result pages are flattened."""
         questions = forms.family_questions(self.t.form_questions, family)
-        return forms.resolve_fields(self.answers, questions, docs)
+        return self.materialize(forms.resolve_fields(B.query_answers(self.blocks_of(docs)), questions, docs))
 
-    def accepted(self, family: str) -> DataFrame:
-        docs = self.docs(family)
+    def accepted(self, family: str, skip_processed: bool = True) -> DataFrame:
+        docs = self.materialize(self.docs(family, skip_processed))
         return forms.accepted_forms(self.resolved(docs, family), docs, family)
 
     @cached_property

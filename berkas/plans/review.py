@@ -4,6 +4,7 @@ the review queue and the backlog report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from berkas.operators import forms
 from berkas.operators import review as RV
@@ -11,7 +12,7 @@ from berkas.operators import rosters as R
 from berkas.plans.certificates import CertificateJob
 from berkas.plans.context import Job
 from berkas.plans.rosters import RosterJob
-from berkas.sources import ocr
+from berkas.sources import ocr, store
 
 
 def _rejects(spark: SparkSession, root: str):
@@ -28,14 +29,36 @@ def gather_dead_letters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_payloads(spark: SparkSession, root: str) -> DataFrame:
-    resolved, rosters, failed = _rejects(spark, root)
+    return _payloads(*_rejects(spark, root))
+
+
+def _payloads(resolved: DataFrame, rosters: RosterJob, failed: DataFrame) -> DataFrame:
     return RV.error_payloads(
-        forms.form_rejects(resolved), resolved.select("doc_key", "family", "values"),
-        R.roster_rejects(rosters.rows), R.pivot_rows(rosters.mapped).select("doc_key", "table_no", "row_index", "values"),
+        forms.form_rejects(resolved), resolved, R.roster_rejects(rosters.rows), R.pivot_rows(rosters.mapped),
         failed,
     )
 
 
+def save_dead_letters(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Save all failures in the next snapshot of the dead-letter table below ``state_dir``.
+
+    One row per failure with the stored record it repeats, its retries and its context.
+    """
+    state_dir = state_dir or store.scratch_folder(spark, "dead-letters")
+    resolved, rosters, failed = _rejects(spark, root)
+    gathered = RV.gather_dead_letters(forms.form_rejects(resolved), R.roster_rejects(rosters.rows), failed)
+    failures = RV.with_context(gathered, _payloads(resolved, rosters, failed))
+    current = store.read_state(spark, state_dir, "dead_letters", rosters.t.dead_letters)
+    matched = rosters.materialize(RV.match_stored(current, failures))
+    store.write_state(spark, RV.dead_letter_snapshot(current, matched), state_dir, "dead_letters")
+    return matched.select(*RV.DEAD_LETTER_KEY, "stored_id", "retry_count", F.col("details").alias("error_details"))
+
+
+def certificate_dead_letter_retries(spark: SparkSession, root: str) -> DataFrame:
+    t = Job(spark, root).t
+    return RV.certificate_retries(t.dead_letters, t.processed_files)
+
+
 def reviewed(job: Job) -> DataFrame:
     return RV.mark_reviewed(job.t.dead_letters, job.t.review_decisions)
 

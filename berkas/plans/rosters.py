@@ -13,14 +13,26 @@ from berkas.operators import rosters as R
 from berkas.plans.context import Job
 from berkas.plans.corpus import ROUTE_DOCUMENTS_SQL
 from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, SQL_WS, sql_strip
-from berkas.sources import ocr
+from berkas.sources import ocr, store
 
 
 class RosterJob(Job):
+    only_pending = False
+
+    @classmethod
+    def pending(cls, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None) -> "RosterJob":
+        """A job that reads no document which the ledger marks as processed."""
+        job = cls(spark, root, overrides)
+        job.only_pending = True
+        return job
+
     @cached_property
     def docs(self) -> DataFrame:
         """Roster documents with blocks, their party id (or -1) and year folder."""
-        return self.with_party_id(self.with_blocks(self.roster_docs), default=presets.ROSTER_MISSING_PARTY_ID)
+        docs = self.with_blocks(self.roster_docs)
+        if self.only_pending:
+            docs = self.unprocessed(docs)
+        return self.with_party_id(docs, default=presets.ROSTER_MISSING_PARTY_ID)
 
     @cached_property
     def doc_blocks(self) -> DataFrame:
@@ -45,12 +57,9 @@ class RosterJob(Job):
     def rows(self) -> DataFrame:
         return R.roster_rows(self.mapped)
 
-    def members(self, skip_processed: bool = True) -> DataFrame:
-        docs = self.docs
-        if skip_processed:
-            docs = self.unprocessed(docs)
+    def members(self) -> DataFrame:
         accepted = R.accepted_members(self.rows)
-        return accepted.join(docs.select("doc_key", "year_directory", "party_name", "party_id"), "doc_key", "inner").select(
+        return accepted.join(self.docs.select("doc_key", "year_directory", "party_name", "party_id"), "doc_key", "inner").select(
             "doc_key", "table_no", "row_index", *presets.ROSTER_FIELDS,
             F.col("year_directory").alias("tahun"), "confidence_score", "party_name", "party_id",
         )
@@ -93,7 +102,7 @@ def match_headers_token_sort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committee_rosters(spark: SparkSession, root: str) -> DataFrame:
-    return RosterJob(spark, root).members()
+    return RosterJob.pending(spark, root).members()
 
 
 def roster_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -150,6 +159,28 @@ def upsert_members(spark: SparkSession, root: str) -> DataFrame:
     return R.upsert_members(current, incoming)
 
 
+def member_register(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Save the audited cells and merge the members they hold into the stored register.
+
+    Below ``state_dir``, accepted and rejected cells are appended to tables of their own
+    and the register gets its next snapshot; running again over the same documents adds
+    nothing. Returns the register.
+    """
+    state_dir = state_dir or store.scratch_folder(spark, "member-register")
+    job = RosterJob(spark, root)
+    cells = job.materialize(job.triaged)
+    place = ["doc_key", "seq"]
+    store.write_table(spark, cells.filter("reason IS NULL").drop("reason"), f"{state_dir}/results/accepted_cells", place)
+    store.write_table(spark, cells.filter("reason IS NOT NULL"), f"{state_dir}/results/rejected_cells", place)
+    received = job.t.ocr_responses.groupBy("doc_key").agg(F.max("received_at").alias("received_at"))
+    docs = job.docs.select("doc_key", "year_directory").join(job.party_lines, "doc_key").join(received, "doc_key")
+    entries = R.register_entries(cells, docs)
+    stored = store.read_state(spark, state_dir, "member_register", entries.limit(0))
+    register = job.materialize(R.merge_register(stored, entries))
+    store.write_state(spark, register, state_dir, "member_register")
+    return register.select(*R.MEMBER_KEY, *[F.col(c)["value"].alias(c) for c in R.REGISTER_COLUMNS])
+
+
 def page_progress(spark: SparkSession, root: str) -> DataFrame:
     job = RosterJob(spark, root)
     pages = ocr.job_pages(job.t.ocr_responses).join(job.docs.select("doc_key"), "doc_key", "left_semi")
@@ -158,7 +189,7 @@ def page_progress(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_members(spark: SparkSession, root: str) -> DataFrame:
     """Distinct identity numbers per party: a sketch for large parties, exact for small ones."""
-    rows = RosterJob(spark, root).members()
+    rows = RosterJob.pending(spark, root).members()
     ids = rows.filter(F.col("no_kp").rlike("[0-9]")).select(
         "party_name", F.regexp_replace("no_kp", "[^0-9]", "").alias("identity")
     )
@@ -242,4 +273,4 @@ SELECT d.doc_key, h.party_line FROM docs d LEFT JOIN hits h USING (doc_key)
 
 def committee_changes(spark: SparkSession, root: str) -> DataFrame:
     """How each party's committee changes from one roster year to its previous one."""
-    return R.committee_changes(RosterJob(spark, root).members(skip_processed=False))
+    return R.committee_changes(RosterJob(spark, root).members())

@@ -48,7 +48,8 @@ def _report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def _finish(spark, state, state_dir, gathered, done, run_ts, counts):
-    dead = RV.dead_letter_snapshot(state["dead_letters"], gathered, run_ts).checkpoint()
+    matched = RV.match_stored(state["dead_letters"], gathered).checkpoint()
+    dead = RV.dead_letter_snapshot(state["dead_letters"], matched, run_ts).checkpoint()
     store.write_state(spark, dead, state_dir, "dead_letters")
     ledger = RV.ledger_snapshot(state["processed_files"], done, run_ts).checkpoint()
     store.write_state(spark, ledger, state_dir, "processed_files")
@@ -69,14 +70,11 @@ def run_certificates(spark: SparkSession, root: str, state_dir: str, run_ts: _dt
     job = CertificateJob(spark, root, overrides={"processed_files": state["processed_files"]})
     counts, done, letters = {}, [], []
     for family in FAMILIES:
-        docs = job.docs(family)
-        rows = job.accepted(family)
+        rows = forms.accepted_forms(job.all_resolved, job.all_docs, family)
         saved, bad = forms.enforce_contract(rows, family)
         table = store.write_table(spark, saved, os.path.join(state_dir, "results", family), ["doc_key"], run_ts)
         counts[f"results/{family}"] = table.count()
         done.append(saved.select("doc_key", F.lit(presets.LEDGER_TYPE[family]).alias("sijil_type")))
-        rejects = forms.form_rejects(job.resolved(docs, family))
-        letters.append(RV.form_dead_letters(rejects))
         letters.append(bad.select(
             "doc_key", "family", F.lit("INVALID_FORMAT").alias("error_type"),
             F.concat(F.lit("Value too long or missing: "), F.array_join("violations", ", ")).alias("error_message"),
@@ -84,11 +82,13 @@ def run_certificates(spark: SparkSession, root: str, state_dir: str, run_ts: _dt
               [("page_number", "int"), ("table_no", "int"), ("row_index", "int"), ("confidence_score", "double"),
                ("raw_text", "string")]],
         ))
+    rejects = forms.form_rejects(job.all_resolved)
+    letters.append(RV.form_dead_letters(rejects))
     letters.append(_failed_jobs(job, job.unprocessed(job.all_cert_routes)))
     gathered = letters[0]
     for frame in letters[1:]:
         gathered = gathered.unionByName(frame)
-    gathered = gathered.dropDuplicates(RV.DEAD_LETTER_KEY)
+    gathered = RV.with_context(gathered.dropDuplicates(RV.DEAD_LETTER_KEY), RV.form_payloads(rejects, job.all_resolved))
     all_done = done[0]
     for frame in done[1:]:
         all_done = all_done.unionByName(frame)
@@ -105,23 +105,25 @@ def run_rosters(spark: SparkSession, root: str, state_dir: str, run_ts: _dt.date
     """
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     state = _state(spark, root, state_dir)
-    job = RosterJob(spark, root, overrides={"processed_files": state["processed_files"]})
-    docs = job.unprocessed(job.docs)
+    job = RosterJob.pending(spark, root, overrides={"processed_files": state["processed_files"]})
+    docs = job.docs
     members = job.members()
     table = store.write_table(
         spark, members, os.path.join(state_dir, "results", "ajk"), ["doc_key", "table_no", "row_index"], run_ts
     )
-    rows = job.rows.join(docs.select("doc_key"), "doc_key", "left_semi")
+    rows = job.rows
+    rejects = R.roster_rejects(rows)
     with_rows = rows.select("doc_key").distinct()
     empty = docs.join(with_rows, "doc_key", "left_anti").select(
         "doc_key", F.lit("Roster has no data rows").alias("reason")
     )
     gathered = (
-        RV.roster_dead_letters(R.roster_rejects(rows))
+        RV.roster_dead_letters(rejects)
         .unionByName(RV.failed_job_dead_letters(empty).withColumn("family", F.lit("ajk")))
         .unionByName(_failed_jobs(job, job.unprocessed(job.roster_docs)))
         .dropDuplicates(RV.DEAD_LETTER_KEY)
     )
+    gathered = RV.with_context(gathered, RV.roster_payloads(rejects, R.pivot_rows(job.mapped)))
     # the ledger records the result pages of each finished roster, written after its rows
     pages = ocr.job_pages(job.t.ocr_responses).groupBy("doc_key").agg(
         F.count_distinct("response_no").cast("int").alias("total_pages"),
@@ -145,6 +147,7 @@ def run_constitutions(spark: SparkSession, root: str, state_dir: str, run_ts: _d
     run_folder = store.new_folder(os.path.join(state_dir, "texts"), "run")
     exported = store.export_text(texts, run_folder).count()
     gathered = _failed_jobs(job, job.unprocessed(job.constitution_docs)).withColumn("family", F.lit("perlembagaan"))
+    gathered = gathered.withColumn("details", F.to_json(F.struct(F.col("error_message").alias("error"))))
     done = texts.select("doc_key", F.lit(presets.LEDGER_TYPE["perlembagaan"]).alias("sijil_type"))
     counts = {"results/perlembagaan": table.count(), "texts": exported}
     return _finish(spark, state, state_dir, gathered, done, run_ts, counts)

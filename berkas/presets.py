@@ -88,6 +88,11 @@ FORM_COLUMNS = {
     "skmn": ["nama_asal_pertubuhan", "nama_baharu_pertubuhan", "nombor_pendaftaran", "tarikh_berkuatkuasa", "nombor_ppm"],
 }
 
+# Malay month names, as dates on certificates spell them.
+MONTHS = [
+    "januari", "februari", "mac", "april", "mei", "jun", "julai", "ogos", "september", "oktober", "november", "disember",
+]
+
 # Column widths (characters) of the certificate result tables; NOT NULL columns.
 FORM_WIDTHS = {
     "doc_key": 500, "filename": 255, "year_directory": 50, "party_name": 150,

@@ -15,7 +15,7 @@ from berkas.plans.context import Job
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_distinct_members_within_error(spark, folder):
     root = data_dir(folder)
-    members = rosters.RosterJob(spark, root).members().collect()
+    members = rosters.RosterJob.pending(spark, root).members().collect()
     exact = {}
     for m in members:
         if m.no_kp and re.search(r"[0-9]", m.no_kp):

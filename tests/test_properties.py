@@ -27,7 +27,7 @@ def test_row_order_and_partitioning_do_not_matter(spark):
     for seed in (1, 2):
         over = {"ocr_responses": _shuffled(spark, root, seed)}
         assert _rows(BranchJob(spark, root, over).accepted) == _rows(BranchJob(spark, root).accepted)
-        assert _rows(RosterJob(spark, root, over).members()) == _rows(RosterJob(spark, root).members())
+        assert _rows(RosterJob.pending(spark, root, over).members()) == _rows(RosterJob.pending(spark, root).members())
         assert _rows(all_accepted(CertificateJob(spark, root, over))) == _rows(all_accepted(CertificateJob(spark, root)))
 
 
