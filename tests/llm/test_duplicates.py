@@ -121,6 +121,21 @@ def test_region_join_is_exact(seed):
     assert len(pairs) == len(set(region.labels.tolist())) == len(set(least))
 
 
+def test_links_between_components_that_outgrow_each_other():
+    """The pivots' component is the largest at first; a later one is linked to it only through i and y."""
+    fresh = iter(range(1000, 10_000))
+    edited = lambda own, start, n: [*own[:start], *(next(fresh) for _ in range(n)), *own[start + n :]]
+    p = list(range(100))
+    i = edited(p, 0, 10)
+    y = edited(i, 10, 10)
+    b = edited(y, 20, 10)
+    sets = [edited(p, 99, 1) if place in (0, 2, 5, 8, 10, 13, 16, 19) else edited(b, 98, 1) for place in range(20)]
+    sets[1], sets[3] = i, y
+    region = near_duplicates.Region([np.unique(np.array(s, np.uint64)) for s in sets])
+    region.join(np.arange(20))
+    assert len(set(region.labels.tolist())) == 1
+
+
 def test_one_of_each_group_stays(spark):
     texts = near_copies(4)
     left = near_duplicates.drop_near_duplicates(table(spark, texts))
