@@ -7,8 +7,9 @@ or repeated ones and fixed strings into slots. Wrappers align with each other in
 way, so scan tasks infer their own and a host's pages never meet in one task.
 
 The wrapper also counts the text that its slots hold over all pages. The innermost element
-that holds nearly all running text of the host is its article; a page's main text is what
-that element contains, without the menus, adverts and forms inside it.
+that holds nearly all running text of the host, and every heading and paragraph, is its
+article; a page's main text is what that element contains, without the menus, adverts and
+forms inside it.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|"
     r"notice|pager|pagination|popup|promo|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+# Elements that a page itself declares as its article, and those whose text is part of one.
+ARTICLE_TAGS = {"article", "main"}
+TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 # The article's element holds at least this share of the running text of its parent.
 ARTICLE_SHARE = 0.7
 # Text inside links counts as running text only by this share.
@@ -157,12 +161,24 @@ def align(a: Element, b: Element) -> Element:
     return Element(a.key, fold(parts), a.chars + b.chars, a.optional or b.optional, a.repeated or b.repeated)
 
 
+def has_article_text(element: Element) -> bool:
+    """Whether headings or paragraphs with text, outside asides, are in ``element``."""
+    if element.key.split()[0] in TEXT_TAGS and element.text():
+        return True
+    return any(map(has_article_text, element.parts))
+
+
 def article_path(wrapper: Element) -> list[str]:
-    """Keys from the page down to the innermost element with nearly all running text."""
+    """Keys from the page down to the innermost element with nearly all running text.
+
+    It ends at a declared article, and before an element beside which article text stands.
+    """
     path, element = [], wrapper
-    while element.parts:
+    while element.parts and element.key.partition(" ")[0] not in ARTICLE_TAGS:
         largest = max(element.parts, key=Element.text)
-        if largest.repeated or largest.text() < ARTICLE_SHARE * element.text() or not largest.text() or largest.key.split()[0] == "p":
+        if largest.repeated or largest.text() < ARTICLE_SHARE * element.text() or not largest.text() or largest.key.split()[0] in TEXT_TAGS:
+            break
+        if any(has_article_text(part) for part in element.parts if part is not largest):
             break
         path.append(largest.key)
         element = largest
