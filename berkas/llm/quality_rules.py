@@ -1,6 +1,8 @@
 """Quality rules judged by host: a host whose documents mostly fail is dropped as a whole.
 
-Each document is held against rules on its words and lines. Failures are counted by host
+Each document is held against rules on its words and lines. The base rules decide on the
+document itself; the others, on symbols, word length and repeated lines, tell noisy hosts
+from good ones but would drop single tables or poems. Failures of any are counted by host
 and turned into rates that are shrunk towards the corpus, by a beta prior fitted to the
 hosts themselves, so a host with few documents is not condemned by one bad page. The
 verdicts then go back to the documents.
@@ -19,6 +21,11 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 # Largest share of words, in percent, that lie in repeated three-word windows.
 REPEATED_PERCENT = 50
+# Rules that count for the host only: the most symbols for 100 characters in words, the
+# bounds of the mean word length, and the largest share of repeated lines in percent.
+SYMBOL_PERCENT = 2
+MEAN_WORD_CHARS = 3, 10
+REPEATED_LINES_PERCENT = 30
 # A host is dropped when so large a share of its documents is expected to fail.
 HOST_FAILURE_RATE = 0.75
 # The prior weighs as much as so many documents at least, however much the hosts differ,
@@ -29,7 +36,7 @@ MIN_PRIOR_DOCS, MAX_PRIOR_DOCS = 2.0, 1e6
 def rule_measures(text: Column) -> dict[str, Column]:
     """The measures of one text, NULL counting as empty.
 
-    n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a word
+    n_words, word_chars (code points in words), n_symbols, n_lines (with a word), n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words in three-word windows that occur
     twice or more; windows are compared by 64-bit hashes).
     """
@@ -42,6 +49,7 @@ def rule_measures(text: Column) -> dict[str, Column]:
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
     }
 
@@ -74,13 +82,16 @@ def words_in_repeats(windows: Column) -> Column:
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """``docs`` with the rule measures and ``base_failed`` of each text."""
+    """``docs`` with the rule measures of each text, ``base_failed``, and ``failed`` by any rule."""
     measures = rule_measures(F.col("text"))
     out = docs.withColumns({f"_{k}": v for k, v in measures.items()})
     out = out.withColumn("_windows", windows_of(F.col("_words")))
     out = out.withColumn("_n_repeat_words", words_in_repeats(F.col("_windows"))).drop("_words", "_windows")
     failed = (F.col("_n_words") < MIN_WORDS) | (100 * F.col("_n_repeat_words") > REPEATED_PERCENT * F.col("_n_words"))
-    return out.withColumn("_base_failed", failed)
+    shortest, longest = MEAN_WORD_CHARS
+    noisy = (100 * F.col("_n_symbols") > SYMBOL_PERCENT * F.col("_word_chars")) | (100 * F.col("_n_dup_lines") > REPEATED_LINES_PERCENT * F.col("_n_lines"))
+    odd_words = ~F.col("_word_chars").between(shortest * F.col("_n_words"), longest * F.col("_n_words"))
+    return out.withColumn("_base_failed", failed).withColumn("_failed", failed | noisy | odd_words)
 
 
 def host_rates(judged: DataFrame, host: str) -> DataFrame:
@@ -89,7 +100,7 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
     The prior's mean is the corpus rate, its weight follows from how much the hosts'
     rates differ (method of moments); equal hosts share the corpus rate.
     """
-    hosts = judged.filter(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("n"), F.count_if("_base_failed").alias("failed"))
+    hosts = judged.filter(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("n"), F.count_if("_failed").alias("failed"))
     rate = F.col("failed") / F.col("n")
     n, failed, squares, second, count = hosts.agg(F.sum("n"), F.sum("failed"), F.sum(F.col("n") * F.col("n")), F.sum(F.col("n") * rate * rate), F.count("*")).first()
     if not n:
@@ -105,7 +116,8 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """Per row of ``docs`` (doc_id, text, host): the measures, base_failed and kept.
 
-    A document is kept when it passes the base rules and its host is not dropped. A
+    A document is kept when it passes the base rules and its host is not dropped, which
+    depends on all rules. A
     document without a host is judged on its own; a NULL text is empty and fails.
     """
     with Scratch(docs.sparkSession) as scratch:

@@ -56,6 +56,20 @@ def test_hosts_that_mostly_fail_are_dropped(hosts):
     assert left.columns == hosts.columns and {r.doc_id for r in left.collect()} == kept
 
 
+@pytest.mark.parametrize("noise", [
+    " ".join(f"word{i}#$%" for i in range(80)),
+    "\n".join([" ".join(f"word{i}" for i in range(80)), *["read more"] * 4]),
+    " ".join(f"{i:02d}" for i in range(90)),
+    " ".join(f"word{i:020d}" for i in range(90))])
+def test_hosts_of_long_noise_are_dropped(spark, noise):
+    """Made-up noise that passes the base rules: a host full of it goes, a single text stays."""
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [("noise", noise)] * 40 + [("good", good)] * 200 + [("good", noise)]
+    docs = spark.createDataFrame([(i, t, h) for i, (h, t) in enumerate(rows)], "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(docs).collect()
+    assert not any(r.base_failed for r in judged) and {r.doc_id for r in judged if r.kept} == set(range(40, 241))
+
+
 def test_small_hosts_lean_towards_the_corpus(hosts):
     judged = quality_rules.with_measures(hosts)
     rates = {r.source: r for r in quality_rules.host_rates(judged, "source").collect()}
