@@ -4,6 +4,9 @@ Documents are packed partition by partition with best-fit decreasing. A lower bo
 dual feasible functions certifies a partition whose sequences cannot be fewer. Partitions
 with a gap to their bound put the contents of their unfilled sequences into a common
 exchange, are dealt anew over fewer partitions, and pack those documents again.
+
+Documents that have a place in an order, such as that of a mixture, are packed with their
+neighbours in it, and the sequences are numbered along it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berkas.functions.ranking import global_rank
 from berkas.llm.scratch import Scratch
 from berkas.llm.tokenizing import read_tokenizer, text_encoder
 
@@ -29,16 +33,21 @@ SEQUENCE_TOKENS = 2048
 # which a sequence keeps its documents.
 TASK_PIECES = 20_000
 ROUNDS = 3
+# Ordered pieces share sequences only within so many neighbours.
+STRETCH_PIECES = 1_000
 FULL_SHARE = 0.98
 BATCH_TEXTS = 500
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, place bigint"
 PACKED = f"{PIECES}, sequence_id bigint, offset bigint, settled boolean"
 PACKED_NAMES = [c.split()[0] for c in PACKED.split(", ")]
 
 
-def cut_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Each document's ids with ``end_id`` behind them, as pieces of at most ``size`` tokens."""
+def cut_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, order: str | None = None) -> DataFrame:
+    """Each document's ids with ``end_id`` behind them, as pieces of at most ``size`` tokens.
+
+    ``place`` is the document's value in the column ``order``, or NULL without one.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = text_encoder(definition), np.array([end_id], "<u4").tobytes()
@@ -46,16 +55,17 @@ def cut_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS,
             for i in range(0, batch.num_rows, BATCH_TEXTS):
                 some = batch.slice(i, BATCH_TEXTS)
                 rows = []
-                for doc_id, text in zip(some.column(0).to_pylist(), some.column(1)):
+                for doc_id, text, place in zip(some.column(0).to_pylist(), some.column(1), some.column(2).to_pylist()):
                     ids = encode(text.as_py()) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * size)):
                         part = ids[at : at + 4 * size]
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), place))
+                types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                                                 names=["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    place = (F.col(order) if order else F.lit(None)).cast("bigint")
+    return docs.select("doc_id", "text", place.alias("place")).mapInArrow(cut, PIECES)
 
 
 def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,58 +105,83 @@ def least_bins(lengths: np.ndarray, size: int) -> int:
     return int(np.max(whole + -(-middle // size)))
 
 
-def pack_partitions(pieces: DataFrame, parts: int, turn: int, size: int) -> DataFrame:
+def pack_partitions(pieces: DataFrame, parts: int, turn: int, size: int, ordered: bool = False) -> DataFrame:
     """``pieces`` dealt over ``parts`` partitions and packed there.
 
     ``settled`` tells which sequences stay: all of a certified partition, else those with
-    hardly any room left.
+    hardly any room left. ``ordered`` pieces are dealt and packed in stretches by place.
     """
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        if ordered:
+            group = group.sort_values(["place", "piece"])
         lengths = group["length"].to_numpy()
-        bins, offsets = best_fit_decreasing(lengths, size)
+        bins, offsets, made = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
+        step = STRETCH_PIECES if ordered else len(lengths)
+        for i in range(0, len(lengths), step):
+            found, offsets[i : i + step] = best_fit_decreasing(lengths[i : i + step], size)
+            bins[i : i + step] = found + made
+            made += int(found.max()) + 1
         filled = np.bincount(bins, weights=lengths)
         certified = len(filled) == least_bins(lengths, size)
         settled = (filled >= size * FULL_SHARE)[bins] | certified
         return group.assign(sequence_id=(turn << 56) + (key[0] << 24) + bins, offset=offsets, settled=settled)[PACKED_NAMES]
 
-    # by a hash, so that the pieces of a document and of a length spread evenly
-    part = F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32", F.lit(turn)), F.lit(parts))
-    return pieces.withColumn("part", part).groupBy("part").applyInPandas(pack, PACKED)
+    if ordered:
+        dealt = pieces.repartitionByRange(parts, "place", "piece").withColumn("part", F.spark_partition_id().cast("bigint"))
+    else:
+        # by a hash, so that the pieces of a document and of a length spread evenly
+        dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32", F.lit(turn)), F.lit(parts)))
+    return dealt.groupBy("part").applyInPandas(pack, PACKED)
+
 
+def numbered_in_order(packed: DataFrame) -> DataFrame:
+    """``packed`` with sequences numbered by the place of one piece of each, drawn by a hash.
 
-def pack_pieces(pieces: DataFrame, scratch: Scratch, size: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES) -> DataFrame:
+    Their first pieces would put sequences of many short documents before the others.
+    """
+    drawn = F.min_by(F.struct("place", "piece"), F.xxhash64("doc_id", "piece", "place"))
+    ranked = global_rank(packed.groupBy("sequence_id").agg(drawn.alias("at")), ["at", "sequence_id"], "number", start=0)
+    return packed.join(ranked.select("sequence_id", "number"), "sequence_id").withColumn("sequence_id", F.col("number")).drop("number")
+
+
+def pack_pieces(pieces: DataFrame, scratch: Scratch, size: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES, ordered: bool = False) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each, in few sequences.
 
     Partitions hold about ``task_pieces`` pieces, however many there are. A repacking of
-    exchanged documents counts only if it needs fewer sequences than before.
+    exchanged documents counts only if it needs fewer sequences than before. ``ordered``
+    pieces get sequences numbered from 0 along their ``place``.
     """
-    pieces = scratch.save(pieces, "pieces")
-    packed = scratch.save(pack_partitions(pieces, max(1, round(pieces.count() / task_pieces)), 0, size), "packed-0")
+    pieces = scratch.save(pieces if ordered else pieces.withColumn("place", F.lit(None).cast("bigint")), "pieces")
+    packed = scratch.save(pack_partitions(pieces, max(1, round(pieces.count() / task_pieces)), 0, size, ordered), "packed-0")
     result = packed
     for turn in range(1, ROUNDS + 1):
         loose = packed.filter("NOT settled")
         n, before = loose.agg(F.count("*"), F.count_distinct("sequence_id")).first()
         if before < 2:
             break
-        again = pack_partitions(loose.select(*pieces.columns), max(1, round(n / task_pieces)), turn, size)
+        again = pack_partitions(loose.select(*pieces.columns), max(1, round(n / task_pieces)), turn, size, ordered)
         again = scratch.save(again, f"packed-{turn}")
         if again.agg(F.count_distinct("sequence_id")).first()[0] >= before:
             break
         result = result.join(loose.select("sequence_id").distinct(), "sequence_id", "left_anti").unionByName(again)
         packed = again
-    return result.drop("settled")
+    return (numbered_in_order(result) if ordered else result).drop("settled", "place")
 
 
-def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS, end_id: int = END_ID, order: str | None = None) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``size`` tokens.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset. Only
     documents longer than a sequence are cut. A NULL or empty text is its end id alone;
     repeated rows are packed as often as they come; an empty table gives no rows.
+
+    With ``order``, a column of distinct integers, neighbours in that order share sequences
+    and sequence_id follows it.
     """
     with Scratch(docs.sparkSession) as scratch:
-        return scratch.keep(pack_pieces(cut_documents(docs, definition, size, end_id), scratch, size))
+        pieces = cut_documents(docs, definition, size, end_id, order)
+        return scratch.keep(pack_pieces(pieces, scratch, size, ordered=order is not None))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from berkas.llm import mixing, quality_rules
+import corpus_pipeline
+from berkas.llm import mixing, packing, quality_rules
+from berkas.llm.scratch import Scratch
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -121,6 +123,25 @@ def test_tables_follow_the_mixture(spark):
     assert len(found) == docs.count() and found == sorted(found)
 
 
+def test_training_sequences_follow_the_mixture(spark):
+    """Along sequence_id each source has its target share, not its share of the documents."""
+    docs = spark.range(12_000).selectExpr("id doc_id", "if(id % 4 = 0, 'small', 'big') source")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    pieces = mixed.selectExpr("doc_id", "0 piece", "0L start", "1 + pmod(hash(doc_id), 1500) length", "doc_id ids_crc32", "mixed_at place")
+    with Scratch(spark) as scratch:
+        rows = packing.pack_pieces(pieces, scratch, task_pieces=4_000, ordered=True).collect()
+    filled = Counter()
+    for r in rows:
+        filled[r.sequence_id] += r.length
+    assert len({r.doc_id for r in rows}) == len(rows) == 12_000 and max(filled.values()) <= packing.SEQUENCE_TOKENS
+    assert sorted(filled) == list(range(len(filled))) and len(filled) <= 1.02 * sum(filled.values()) / packing.SEQUENCE_TOKENS + 1
+    # the small source lasts for two thirds of the mixture
+    target, tenth = 3000**0.5 / (3000**0.5 + 9000**0.5), len(filled) / 10
+    for k in range(6):
+        small = [r.doc_id % 4 == 0 for r in rows if k * tenth <= r.sequence_id < (k + 1) * tenth]
+        assert abs(sum(small) / len(small) - target) < 0.05
+
+
 def test_no_python_in_the_plans(spark, hosts):
     for df in (quality_rules.with_measures(hosts), mixing.frame_schedule(spark.createDataFrame([("a", 2), ("b", 3)], "lane string, share int"))):
         assert not re.search("Python|Pandas|Arrow", df._jdf.queryExecution().toString())
