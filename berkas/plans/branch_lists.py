@@ -20,9 +20,21 @@ from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, sql_strip
 
 
 class BranchJob(Job):
+    only_pending = False
+
+    @classmethod
+    def pending(cls, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None) -> "BranchJob":
+        """A job that reads no document which earlier runs stored, flagged or queued."""
+        job = cls(spark, root, overrides)
+        job.only_pending = True
+        return job
+
     @cached_property
     def docs(self) -> DataFrame:
-        return self.with_blocks(self.branch_docs)
+        docs = self.with_blocks(self.branch_docs)
+        if self.only_pending:
+            docs = docs.join(self.skip_paths.withColumnRenamed("s3_path", "doc_key"), "doc_key", "left_anti")
+        return docs
 
     @cached_property
     def doc_blocks(self) -> DataFrame:
@@ -168,8 +180,8 @@ def processing_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The whole branch-list run: save branches, review rows and failed documents as next
-    snapshots of the three state tables below ``out_dir``, and report the run."""
+    """The whole branch-list run: save branches, review rows and failed documents in the
+    three state tables below ``out_dir``, and report the run."""
     from berkas.plans.runs import run_branch_lists
     from berkas.sources import store
 
@@ -178,15 +190,14 @@ def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def branch_list_state(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Run the branch-list job on the state below ``state_dir`` and report the state by document."""
-    from berkas.plans.runs import run_branch_lists
+    from berkas.plans.runs import BRANCH_TABLES, open_state, run_branch_lists
     from berkas.sources import store
 
     state_dir = state_dir or store.scratch_folder(spark, "branch-lists")
-    t = Job(spark, root).t
 
     def state() -> DataFrame:
-        tables = [store.read_state(spark, state_dir, name, getattr(t, name)).select("s3_path", F.lit(name).alias("name"))
-                  for name in ("stored_branches", "flagged_branches", "reprocessing_queue")]
+        saved = open_state(spark, root, state_dir)
+        tables = [saved.read(name).select("s3_path", F.lit(name).alias("name")) for name in BRANCH_TABLES]
         return tables[0].unionByName(tables[1]).unionByName(tables[2])
 
     before = state().select("s3_path", F.lit(False).alias("is_new")).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from berkas.operators import forms
 from berkas.operators import review as RV
 from berkas.operators import rosters as R
+from berkas.plans import runs
 from berkas.plans.certificates import CertificateJob
 from berkas.plans.context import Job
 from berkas.plans.rosters import RosterJob
@@ -40,7 +41,7 @@ def _payloads(resolved: DataFrame, rosters: RosterJob, failed: DataFrame) -> Dat
 
 
 def save_dead_letters(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Save all failures in the next snapshot of the dead-letter table below ``state_dir``.
+    """Save all failures in the dead-letter table of the state below ``state_dir``.
 
     One row per failure with the stored record it repeats, its retries and its context.
     """
@@ -48,9 +49,9 @@ def save_dead_letters(spark: SparkSession, root: str, state_dir: str | None = No
     resolved, rosters, failed = _rejects(spark, root)
     gathered = RV.gather_dead_letters(forms.form_rejects(resolved), R.roster_rejects(rosters.rows), failed)
     failures = RV.with_context(gathered, _payloads(resolved, rosters, failed))
-    current = store.read_state(spark, state_dir, "dead_letters", rosters.t.dead_letters)
-    matched = rosters.materialize(RV.match_stored(current, failures))
-    store.write_state(spark, RV.dead_letter_snapshot(current, matched), state_dir, "dead_letters")
+    state = runs.open_state(spark, root, state_dir)
+    change, matched = runs.dead_letter_change(state, failures)
+    state.save({"dead_letters": change})
     return matched.select(*RV.DEAD_LETTER_KEY, "stored_id", "retry_count", F.col("details").alias("error_details"))
 
 

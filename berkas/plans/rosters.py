@@ -14,6 +14,7 @@ from berkas.plans.context import Job
 from berkas.plans.corpus import ROUTE_DOCUMENTS_SQL
 from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, SQL_WS, sql_strip
 from berkas.sources import ocr, store
+from berkas.sources.state import Change, State
 
 
 class RosterJob(Job):
@@ -162,22 +163,25 @@ def upsert_members(spark: SparkSession, root: str) -> DataFrame:
 def member_register(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Save the audited cells and merge the members they hold into the stored register.
 
-    Below ``state_dir``, accepted and rejected cells are appended to tables of their own
-    and the register gets its next snapshot; running again over the same documents adds
-    nothing. Returns the register.
+    Below ``state_dir``, accepted and rejected cells have tables of their own, which are
+    saved together with the register; running again over the same documents adds nothing.
+    Returns the register.
     """
     state_dir = state_dir or store.scratch_folder(spark, "member-register")
     job = RosterJob(spark, root)
     cells = job.materialize(job.triaged)
-    place = ["doc_key", "seq"]
-    store.write_table(spark, cells.filter("reason IS NULL").drop("reason"), f"{state_dir}/results/accepted_cells", place)
-    store.write_table(spark, cells.filter("reason IS NOT NULL"), f"{state_dir}/results/rejected_cells", place)
+    state, read = State(spark, state_dir), job.materialize(job.docs.select("doc_key").distinct())
+    audited = store.with_audit(cells, ["doc_key", "seq"])
     received = job.t.ocr_responses.groupBy("doc_key").agg(F.max("received_at").alias("received_at"))
     docs = job.docs.select("doc_key", "year_directory").join(job.party_lines, "doc_key").join(received, "doc_key")
     entries = R.register_entries(cells, docs)
-    stored = store.read_state(spark, state_dir, "member_register", entries.limit(0))
+    stored = state.read("member_register") if state.has("member_register") else entries.limit(0)
     register = job.materialize(R.merge_register(stored, entries))
-    store.write_state(spark, register, state_dir, "member_register")
+    state.save({
+        "results/accepted_cells": Change(audited.filter("reason IS NULL").drop("reason"), read),
+        "results/rejected_cells": Change(audited.filter("reason IS NOT NULL"), read),
+        "member_register": Change(register),
+    })
     return register.select(*R.MEMBER_KEY, *[F.col(c)["value"].alias(c) for c in R.REGISTER_COLUMNS])
 
 

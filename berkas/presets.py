@@ -120,6 +120,7 @@ EMPLOYER_WORDS = ["majikan", "employer"]
 ERR_MISSING = "MISSING_MANDATORY_FIELDS"
 ERR_LOW_CONFIDENCE = "LOW_CONFIDENCE"
 ERR_EXTRACTION = "EXTRACTION_FAILED"
+ERR_FORMAT = "INVALID_FORMAT"
 
 # OCR job states.
 GOOD_JOB_STATES = ["SUCCEEDED", "PARTIAL_SUCCESS"]

@@ -10,7 +10,7 @@ from berkas.operators import comparisons as C
 from berkas.operators import review, rosters
 from berkas.plans import branch_lists, rosters as roster_jobs
 from berkas.plans import review as review_jobs
-from berkas.sources import store
+from berkas.sources.state import State
 
 RECORDS = (
     "id long, s3_bucket string, s3_key string, page_number int, row_number int, error_type string, error_message string, error_details string, "
@@ -60,11 +60,11 @@ def test_repeated_failures_find_their_record(spark):
 def test_saved_dead_letters_keep_their_context(spark, scratch):
     state = os.path.join(scratch, f"letters-{uuid.uuid4().hex}")
     first = review_jobs.save_dead_letters(spark, data_dir("sf0.001"), state).collect()
-    saved = store.read_state(spark, state, "dead_letters", None)
+    saved = State(spark, state).read("dead_letters")
     assert first and all(r.error_details for r in first)
     second = review_jobs.save_dead_letters(spark, data_dir("sf0.001"), state).collect()
     assert sorted(r.retry_count for r in second) == sorted(r.retry_count + 1 for r in first)
-    assert store.read_state(spark, state, "dead_letters", None).count() == saved.count()
+    assert State(spark, state).read("dead_letters").count() == saved.count()
 
 
 def test_certificate_retries(spark):
@@ -95,9 +95,9 @@ def test_register_takes_the_latest_value_of_each_column(spark):
 def test_second_register_run_adds_nothing(spark, scratch):
     state = os.path.join(scratch, f"register-{uuid.uuid4().hex}")
     first = sorted(map(str, roster_jobs.member_register(spark, data_dir("sf0.01"), state).collect()))
-    cells = [spark.read.parquet(f"{state}/results/{t}_cells").count() for t in ("accepted", "rejected")]
+    cells = [State(spark, state).read(f"results/{t}_cells").count() for t in ("accepted", "rejected")]
     assert first == sorted(map(str, roster_jobs.member_register(spark, data_dir("sf0.01"), state).collect()))
-    assert cells == [spark.read.parquet(f"{state}/results/{t}_cells").count() for t in ("accepted", "rejected")] and min(cells) > 0
+    assert cells == [State(spark, state).read(f"results/{t}_cells").count() for t in ("accepted", "rejected")] and min(cells) > 0
 
 
 def test_branch_state_is_new_once(spark, scratch):

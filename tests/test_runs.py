@@ -7,7 +7,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from berkas.plans import runs
-from berkas.sources import store
+from berkas.sources.state import State
 
 
 def _counts(report):
@@ -21,9 +21,9 @@ def test_certificate_run_twice_adds_nothing(spark, scratch):
     second = _counts(runs.run_certificates(spark, root, state))
     assert first == second
     assert sum(v for k, v in first.items() if k.startswith("results/")) > 0
-    ledger = spark.read.parquet(store.latest_version(spark, os.path.join(state, "processed_files")))
+    ledger = State(spark, state).read("processed_files")
     assert ledger.select("s3_path").distinct().count() == ledger.count()
-    dead = spark.read.parquet(store.latest_version(spark, os.path.join(state, "dead_letters")))
+    dead = State(spark, state).read("dead_letters")
     retried = dead.filter(F.col("error_type") == "MISSING_MANDATORY_FIELDS").agg(F.max("retry_count")).first()[0]
     assert retried == 1
 
@@ -45,7 +45,7 @@ def test_party_registration_keeps_ids(spark, scratch):
     first = _counts(runs.run_register_parties(spark, root, state))
     second = _counts(runs.run_register_parties(spark, root, state))
     assert first == second
-    snap = spark.read.parquet(store.latest_version(spark, os.path.join(state, "party_registry")))
+    snap = State(spark, state).read("party_registry")
     assert snap.filter(F.col("created_date").isNull()).count() == 0
     assert snap.select("id").distinct().count() == snap.count()
 
@@ -54,11 +54,11 @@ def test_roster_ledger_records_pages_and_reviews_apply(spark, scratch):
     root = data_dir("sf0.01")
     state = os.path.join(scratch, f"state-{uuid.uuid4().hex}")
     runs.run_rosters(spark, root, state)
-    ledger = spark.read.parquet(store.latest_version(spark, os.path.join(state, "processed_files")))
+    ledger = State(spark, state).read("processed_files")
     ajk = ledger.filter(F.col("sijil_type") == "AJK").filter(F.col("is_processed"))
     assert ajk.filter(F.col("last_processed_page").isNull()).count() < ajk.count()
     report = _counts(runs.run_apply_reviews(spark, root, state))
-    dead = spark.read.parquet(store.latest_version(spark, os.path.join(state, "dead_letters")))
+    dead = State(spark, state).read("dead_letters")
     assert report["dead_letters"] == dead.count()
     tagged = _counts(runs.run_tagged_rosters(spark, root, state))
     assert _counts(runs.run_tagged_rosters(spark, root, state)) == tagged

@@ -3,7 +3,6 @@
 import os
 import uuid
 
-import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -53,9 +52,9 @@ def test_block_archive_reads_back_as_blocks(spark, scratch):
     assert one.exceptAll(original).count() == 0 and original.exceptAll(one).count() == 0
 
 
-def test_snapshot_never_overwrites_its_input(spark, scratch):
-    path = _fresh(scratch, "snap")
-    df = spark.createDataFrame([(1,)], "a int")
-    store.write_snapshot(df, path)
-    with pytest.raises(ValueError):
-        store.write_snapshot(df, path, source_paths=[path])
+def test_rows_with_equal_ids_and_different_keys_are_both_stored(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "row_key", lambda *cols: F.lit(7).cast("bigint"))
+    target, schema = _fresh(scratch, "table"), "s3_path string, page int"
+    store.write_table(spark, spark.createDataFrame([("a", 1), ("b", None)], schema), target, ["s3_path", "page"])
+    table = store.write_table(spark, spark.createDataFrame([("a", 1), ("a", 2), ("b", None)], schema), target, ["s3_path", "page"])
+    assert sorted((r.s3_path, r.page or 0) for r in table.collect()) == [("a", 1), ("a", 2), ("b", 0)]
