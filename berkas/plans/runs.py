@@ -30,7 +30,7 @@ from berkas.operators import review as RV
 from berkas.operators import rosters as R
 from berkas.plans import constitutions
 from berkas.plans.branch_lists import BranchJob
-from berkas.plans.certificates import FAMILIES, CertificateJob
+from berkas.plans.certificates import FAMILIES, CertificateJob, all_accepted
 from berkas.plans.context import Job
 from berkas.plans.rosters import RosterJob
 from berkas.session import checkpoint_dir
@@ -43,7 +43,7 @@ def open_state(spark: SparkSession, root: str, state_dir: str) -> State:
     return State(spark, state_dir, Job(spark, root).t)
 
 
-def _now(run_ts: _dt.datetime | None) -> _dt.datetime:
+def run_time(run_ts: _dt.datetime | None = None) -> _dt.datetime:
     return run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -81,18 +81,18 @@ def _failed_jobs(job: Job, docs: DataFrame) -> DataFrame:
 def extract_certificates(job: CertificateJob, run_ts: _dt.datetime) -> Extraction:
     """All eight certificate families. Rows that break their table's column widths go to the
     dead letters instead of the results; their documents count as finished all the same."""
-    results, done, letters = {}, [], []
+    rows = job.materialize(all_accepted(job))
+    bad = job.materialize(forms.contract_violations_all(rows))
+    saved = job.materialize(rows.join(bad, ["doc_key", "family"], "left_anti"))
+    results = {}
     for family in FAMILIES:
-        rows = forms.accepted_forms(job.all_resolved, job.all_docs, family)
-        saved, bad = forms.enforce_contract(rows, family)
-        results[family] = store.with_audit(saved, ["doc_key"], run_ts)
-        done.append(rows.select("doc_key", F.lit(presets.LEDGER_TYPE[family]).alias("sijil_type")))
-        letters.append(RV.contract_dead_letters(bad))
-    rejects = forms.form_rejects(job.all_resolved)
-    letters += [RV.form_dead_letters(rejects), _failed_jobs(job, job.unprocessed(job.all_cert_routes))]
+        fields = [F.col("fields")[c].alias(c) for c in presets.FORM_COLUMNS[family]]
+        own = saved.filter(F.col("family") == family).select("doc_key", "party_name", "year_directory", "filename", "party_id", *fields)
+        results[family] = store.with_audit(own, ["doc_key"], run_ts)
+    rejects = job.materialize(forms.form_rejects(job.all_resolved))
+    letters = [RV.contract_dead_letters(bad), RV.form_dead_letters(rejects), _failed_jobs(job, job.unprocessed(job.all_cert_routes))]
     failures = RV.with_context(_union(letters).dropDuplicates(RV.DEAD_LETTER_KEY), RV.form_payloads(rejects, job.all_resolved))
-    years = job.routes.select("doc_key", "year_directory").dropDuplicates(["doc_key"])
-    return Extraction(results, _union(done).join(years, "doc_key", "left"), failures)
+    return Extraction(results, rows.select("doc_key", RV.ledger_type().alias("sijil_type"), "year_directory"), failures)
 
 
 def extract_rosters(job: RosterJob, run_ts: _dt.datetime) -> Extraction:
@@ -160,21 +160,21 @@ def _save(state: State, found: Extraction, run_ts: _dt.datetime, **more: int) ->
 
 def run_certificates(spark: SparkSession, root: str, state_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Extract all eight certificate families, save, record rejects and failures, mark done."""
-    run_ts, state = _now(run_ts), open_state(spark, root, state_dir)
+    run_ts, state = run_time(run_ts), open_state(spark, root, state_dir)
     job = CertificateJob(spark, root, overrides={"processed_files": state.read("processed_files")})
     return _save(state, extract_certificates(job, run_ts), run_ts)
 
 
 def run_rosters(spark: SparkSession, root: str, state_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Extract committee members, save them, send rejected rows to review, mark done."""
-    run_ts, state = _now(run_ts), open_state(spark, root, state_dir)
+    run_ts, state = run_time(run_ts), open_state(spark, root, state_dir)
     job = RosterJob.pending(spark, root, overrides={"processed_files": state.read("processed_files")})
     return _save(state, extract_rosters(job, run_ts), run_ts)
 
 
 def run_constitutions(spark: SparkSession, root: str, state_dir: str, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Rebuild constitution texts, save and export them, record failed jobs, mark done."""
-    run_ts, state = _now(run_ts), open_state(spark, root, state_dir)
+    run_ts, state = run_time(run_ts), open_state(spark, root, state_dir)
     job = Job(spark, root, overrides={"processed_files": state.read("processed_files")})
     texts = job.materialize(constitutions.texts(job))
     # each run exports into its own folder; a document is exported by the run that made it
@@ -185,7 +185,7 @@ def run_constitutions(spark: SparkSession, root: str, state_dir: str, run_ts: _d
 def run_register_parties(spark: SparkSession, root: str, state_dir: str,
                          run_ts: _dt.datetime | None = None) -> DataFrame:
     """Save the next party dimension: new folders get dense ids and the run's times."""
-    run_ts, state = _now(run_ts), open_state(spark, root, state_dir)
+    run_ts, state = run_time(run_ts), open_state(spark, root, state_dir)
     registry = state.read("party_registry")
     nxt = corpus.register_parties(state.inputs.object_keys, registry)
     old = registry.select("id", "created_date", "modified_date")
@@ -203,7 +203,7 @@ def run_tagged_rosters(spark: SparkSession, root: str, state_dir: str,
     columns; a rerun adds nothing."""
     from berkas.plans import tagged
 
-    run_ts, state = _now(run_ts), open_state(spark, root, state_dir)
+    run_ts, state = run_time(run_ts), open_state(spark, root, state_dir)
     members = tagged.tagged_rosters(spark, root).withColumn("path", F.col("doc_key"))
     rows = store.with_audit(members, ["doc_key", "table_no", "row_no"], run_ts).checkpoint()
     state = state.save({"results/tagged_ajk": Change(rows, rows.select("doc_key").distinct())})
@@ -251,7 +251,7 @@ def run_branch_lists(spark: SparkSession, root: str, state_dir: str,
     skipped before their blocks are read; accepted rows of passing documents, their review
     rows and failed documents are saved together. A second run over the same inputs adds
     nothing. Returns the run report."""
-    run_ts, state = _now(run_ts), open_state(spark, root, state_dir)
+    run_ts, state = run_time(run_ts), open_state(spark, root, state_dir)
     job = BranchJob.pending(spark, root, overrides={name: state.read(name) for name in BRANCH_TABLES})
     outcomes = job.outcomes.checkpoint()
     report = Q.run_summary(outcomes).first().asDict()
