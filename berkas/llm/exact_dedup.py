@@ -203,13 +203,23 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which an equal one with a smaller doc_id stays.
+    """One row of ``docs`` for each text, that with the smallest doc_id.
 
-    Rows that share a doc_id stand or fall together; a row without one stays.
+    A row without doc_id stays only if no other row has its text; of repeated rows, one stays.
     """
     found = exact_duplicates(docs)
-    dropped = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("NOT kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    ids = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("shared"))
+    plain = docs.join(ids.filter("NOT kept OR shared").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    shared = ids.filter("shared OR doc_id IS NULL").select("doc_id")
+    if shared.isEmpty():
+        return plain
+    # the doc_id does not name these rows, so they are found again by their text as well
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    body = F.regexp_replace(F.coalesce("text", F.lit("")), SPACE_RUN, " ").cast("binary")
+    rows = docs.join(shared.withColumnRenamed("doc_id", "_id"), same_id, "left_semi").withColumn("_sha", F.sha2(body, 256))
+    stay = found.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"))
+    once = rows.dropDuplicates(["doc_id", "_sha"]).join(stay, same_id & (F.col("_sha") == F.col("_text")), "left_semi")
+    return plain.filter("doc_id IS NOT NULL").unionByName(once.select(*docs.columns))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

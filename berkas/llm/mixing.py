@@ -109,6 +109,16 @@ def in_mixed_order(docs: DataFrame, source: str = "source") -> DataFrame:
     return docs.join(first, same).orderBy(first["_at"]).select(*(docs[c] for c in docs.columns))
 
 
+def stored_place() -> Column:
+    """A row's place in a table that was written in order, from the Parquet files it is read from.
+
+    Spark numbers the files of a write by the order of their rows.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long") * 1_000
+    split = F.regexp_extract("_metadata.file_name", r"\.?c(\d{3})\.", 1).cast("long")
+    return F.shiftleft(file + split, 33) + F.col("_metadata.row_index")
+
+
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in a mixture that evens out the sources."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))

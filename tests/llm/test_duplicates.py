@@ -145,3 +145,11 @@ def test_one_of_each_group_stays(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(empty).count() == near_duplicates.near_duplicates(empty).count() == 0
+
+
+def test_one_row_of_each_text_stays(spark):
+    rows = [(3, "a b", "x"), (3, "a b", "x"), (5, "a  b", "y"), (None, "a b", "z"), (None, "c", "z"), (None, "c", "z"), (7, "d", None), (7, "e", None), (8, None, ""), (9, "", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    left = exact_dedup.drop_exact_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "c"), (3, "a b"), (7, "d"), (7, "e"), (8, "")]

@@ -123,11 +123,12 @@ def test_tables_follow_the_mixture(spark):
     assert len(found) == docs.count() and found == sorted(found)
 
 
-def test_training_sequences_follow_the_mixture(spark):
+def test_training_sequences_follow_the_mixture(spark, scratch):
     """Along sequence_id each source has its target share, not its share of the documents."""
     docs = spark.range(12_000).selectExpr("id doc_id", "if(id % 4 = 0, 'small', 'big') source")
-    mixed = corpus_pipeline.mix(spark, docs, "")
-    pieces = mixed.selectExpr("doc_id", "0 piece", "0L start", "1 + pmod(hash(doc_id), 1500) length", "doc_id ids_crc32", "mixed_at place")
+    corpus_pipeline.mix(spark, docs, "").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed").withColumn("place", mixing.stored_place())
+    pieces = mixed.selectExpr("doc_id", "0 piece", "0L start", "1 + pmod(hash(doc_id), 1500) length", "doc_id ids_crc32", "place")
     with Scratch(spark) as scratch:
         rows = packing.pack_pieces(pieces, scratch, task_pieces=4_000, ordered=True).collect()
     filled = Counter()
