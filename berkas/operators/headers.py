@@ -18,6 +18,7 @@ fuzzy tier calls Python, and only for headers the cheaper tiers left unresolved.
 from __future__ import annotations
 
 import json
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,15 @@ def reduce_text(c) -> F.Column:
     return F.regexp_replace(tx.col(c), _REDUCE, "")
 
 
-def alias_vocabulary(aliases: DataFrame, profile: str) -> list[tuple[int, str, str]]:
-    """``(priority, field, alias)`` rows of ``profile`` in priority order.
+class Alias(NamedTuple):
+    priority: int
+    field: str
+    alias: str
+    reduced: str
+
+
+def alias_vocabulary(aliases: DataFrame, profile: str) -> list[Alias]:
+    """The aliases of ``profile`` in priority order, with the form the fuzzy profile compares.
 
     The vocabulary is configuration, not data: it is fetched once and folded into the
     matching expressions as one constant, so matching needs no join at all.
@@ -43,23 +51,28 @@ def alias_vocabulary(aliases: DataFrame, profile: str) -> list[tuple[int, str, s
     rows = (
         aliases.filter(F.col("profile") == profile)
         .dropDuplicates(["profile", "field", "alias"])
-        .select("priority", "field", "alias")
+        .select("priority", "field", "alias", reduce_text(F.lower("alias")))
         .collect()
     )
-    return sorted((r.priority, r.field, r.alias) for r in rows)
+    return sorted(Alias(*r) for r in rows)
 
 
-def _with_vocabulary(headers: DataFrame, aliases: DataFrame, profile: str) -> DataFrame:
-    """Adds ``_entries`` (struct priority, field, alias in priority order) and ``_fields``
-    (struct first_priority, field in field order) as literal arrays."""
-    vocab = alias_vocabulary(aliases, profile)
+def first_priorities(vocab: list[Alias]) -> dict[str, int]:
+    """Each field's first priority, in field order."""
     firsts: dict[str, int] = {}
-    for priority, field, _ in vocab:
-        firsts.setdefault(field, priority)
+    for entry in vocab:
+        firsts.setdefault(entry.field, entry.priority)
+    return dict(sorted(firsts.items(), key=lambda x: x[1]))
+
+
+def _with_vocabulary(headers: DataFrame, vocab: list[Alias]) -> DataFrame:
+    """Adds ``_entries`` (the aliases in priority order) and ``_fields``
+    (struct first_priority, field in field order) as literal arrays."""
+    firsts = first_priorities(vocab)
     # one JSON constant each: an expression per alias would make the plan grow with them
-    entries = F.from_json(F.lit(json.dumps([{"priority": p, "field": f, "alias": a} for p, f, a in vocab])),
-                          "array<struct<priority:int,field:string,alias:string>>")
-    fields = F.from_json(F.lit(json.dumps([{"first_priority": p, "field": f} for f, p in sorted(firsts.items(), key=lambda x: x[1])])),
+    entries = F.from_json(F.lit(json.dumps([entry._asdict() for entry in vocab])),
+                          "array<struct<priority:int,field:string,alias:string,reduced:string>>")
+    fields = F.from_json(F.lit(json.dumps([{"first_priority": p, "field": f} for f, p in firsts.items()])),
                          "array<struct<first_priority:int,field:string>>")
     return headers.withColumns({"_entries": entries, "_fields": fields})
 
@@ -70,7 +83,8 @@ def distinct_headers(df: DataFrame, col: str = "content") -> DataFrame:
 
 def match_headers_fuzzy(headers: DataFrame, aliases: DataFrame, min_score: float = presets.HEADER_FUZZY_MIN) -> DataFrame:
     """``header, field, score, tier`` for every distinct header (field NULL when none)."""
-    v = _with_vocabulary(headers, aliases, "fuzzy")
+    vocab = alias_vocabulary(aliases, "fuzzy")
+    v = _with_vocabulary(headers, vocab)
     h = F.lower(tx.strip("header"))
     v = v.withColumns({"_h": h, "_n": reduce_text(h)})
     exact = F.get(
@@ -78,8 +92,7 @@ def match_headers_fuzzy(headers: DataFrame, aliases: DataFrame, min_score: float
     )["field"]
 
     def overlap(e):
-        a = reduce_text(F.lower(e["alias"]))
-        n = F.col("_n")
+        a, n = e["reduced"], F.col("_n")
         both = (F.length(a) > 0) & (F.length(n) > 0)
         return (
             F.when(both & n.contains(a), F.length(a))
@@ -97,7 +110,7 @@ def match_headers_fuzzy(headers: DataFrame, aliases: DataFrame, min_score: float
     v = v.withColumns({"_exact": exact, "_contain": best_overlap})
     nonempty = F.col("_h") != ""
     tiered = v.select(
-        "header", "_n", "_entries",
+        "header", "_n",
         F.when(nonempty & F.col("_exact").isNotNull(), F.struct(F.col("_exact").alias("field"), F.lit(1).alias("tier")))
         .when(nonempty & F.col("_contain").isNotNull(), F.struct(F.col("_contain").alias("field"), F.lit(2).alias("tier")))
         .alias("_hit"),
@@ -109,9 +122,7 @@ def match_headers_fuzzy(headers: DataFrame, aliases: DataFrame, min_score: float
     pending = tiered.filter(F.col("_hit").isNull())
     fuzzy = pending.select(
         "header", "_nonempty",
-        S.best_ratio(
-            "_n", F.transform("_entries", lambda e: F.lower(e["alias"])), F.transform("_entries", lambda e: e["field"])
-        ).alias("_best"),
+        S.best_match("_n", [(entry.alias.lower(), entry.field) for entry in vocab], token_sort=False, least=min_score).alias("_best"),
     )
     ok = F.col("_nonempty") & (F.col("_best.score") >= min_score)
     fuzzy = fuzzy.select(
@@ -132,7 +143,8 @@ def token_sort_clean(c) -> F.Column:
 
 def match_headers_token_sort(headers: DataFrame, aliases: DataFrame, min_score: float = presets.HEADER_TOKEN_SORT_MIN) -> DataFrame:
     """``header, field, score`` under the cell-audit precedence (field NULL when none)."""
-    v = _with_vocabulary(headers, aliases, "token_sort").withColumn("_c", token_sort_clean(F.coalesce("header", F.lit(""))))
+    vocab = alias_vocabulary(aliases, "token_sort")
+    v = _with_vocabulary(headers, vocab).withColumn("_c", token_sort_clean(F.coalesce("header", F.lit(""))))
     c = F.col("_c")
     employer = F.exists(F.array(*[F.lit(w) for w in presets.EMPLOYER_WORDS]), lambda w: c.contains(w))
     exact_alias = F.get(F.filter("_entries", lambda e: e["alias"] == c), 0)["field"]
@@ -150,28 +162,14 @@ def match_headers_token_sort(headers: DataFrame, aliases: DataFrame, min_score:
         .when(first_exact.isNotNull(), F.struct(first_exact.alias("field"), F.lit(100.0).alias("score")))
         .when(F.col("_in").isNotNull(), F.struct(F.col("_in").alias("field"), F.lit(95.0).alias("score")))
     )
-    tiered = v.select("header", "_c", "_entries", "_fields", nonempty.alias("_nonempty"), hit.alias("_hit"))
+    tiered = v.select("header", "_c", nonempty.alias("_nonempty"), hit.alias("_hit"))
     resolved = tiered.filter(F.col("_hit").isNotNull()).select(
         "header", F.col("_hit.field").alias("field"), F.col("_hit.score").alias("score")
     )
     pending = tiered.filter(F.col("_hit").isNull())
     # candidates in the matcher's order: each field's own name, then its aliases
-    cands = F.flatten(
-        F.transform(
-            "_fields",
-            lambda f: F.concat(
-                F.array(F.struct(F.lower(f["field"]).alias("text"), f["field"].alias("field"))),
-                F.transform(
-                    F.filter("_entries", lambda e: e["field"] == f["field"]),
-                    lambda e: F.struct(e["alias"].alias("text"), e["field"].alias("field")),
-                ),
-            ),
-        )
-    )
-    fuzzy = pending.withColumn("_cands", cands).select(
-        "header", "_nonempty",
-        S.best_token_sort("_c", F.transform("_cands", lambda x: x["text"]), F.transform("_cands", lambda x: x["field"])).alias("_best"),
-    )
+    names = [(text, field) for field in first_priorities(vocab) for text in [field.lower(), *(entry.alias for entry in vocab if entry.field == field)]]
+    fuzzy = pending.select("header", "_nonempty", S.best_match("_c", names, token_sort=True, least=min_score).alias("_best"))
     ok = F.col("_nonempty") & (F.col("_best.score") >= min_score)
     fuzzy = fuzzy.select(
         "header", F.when(ok, F.col("_best.field")).alias("field"), F.when(ok, F.col("_best.score")).alias("score")
@@ -181,7 +179,7 @@ def match_headers_token_sort(headers: DataFrame, aliases: DataFrame, min_score:
 
 def match_headers_first_hit(headers: DataFrame, aliases: DataFrame) -> DataFrame:
     """``header, field``: employer words, else the first alias equal to or inside the header."""
-    v = _with_vocabulary(headers, aliases, "first_hit")
+    v = _with_vocabulary(headers, alias_vocabulary(aliases, "first_hit"))
     u = F.upper(F.coalesce("header", F.lit("")))
     employer = F.exists(F.array(*[F.lit(w.upper()) for w in presets.EMPLOYER_WORDS]), lambda w: u.contains(w))
     first = F.get(F.filter("_entries", lambda e: u.contains(F.upper(e["alias"]))), 0)["field"]

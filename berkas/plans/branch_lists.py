@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from berkas.functions.regions import tag_region
 from berkas.operators import branches as BR
+from berkas.operators import gazetteer as GZ
 from berkas.operators import quality as Q
 from berkas.plans.context import Job
 from berkas.plans.corpus import FILTER_YEARS_SQL
 from berkas.plans.ocr_blocks import BLOCKS_SQL_CTE, sql_strip
+from berkas.sources import store
 
 
 class BranchJob(Job):
@@ -164,6 +166,16 @@ def tag_region_of_stored(spark: SparkSession, root: str) -> DataFrame:
     return stored.select("id", tag_region("alamat_cawangan").alias("region"))
 
 
+def suggest_branch_regions(spark: SparkSession, root: str, places_dir: str | None = None) -> DataFrame:
+    """Regions for the branches in review whose address names none, from a table of the
+    places in saved addresses, which is written to ``places_dir``."""
+    places_dir = places_dir or store.scratch_folder(spark, "places")
+    job = BranchJob(spark, root)
+    GZ.place_table(job.t.stored_branches).write.parquet(places_dir)
+    rows = job.review.filter("state IS NULL")
+    return GZ.suggest_regions(job.materialize(rows), spark.read.parquet(places_dir))
+
+
 def processing_state(spark: SparkSession, root: str) -> DataFrame:
     """Earlier branch-list state as complete and skip sets."""
     t = Job(spark, root).t
@@ -183,7 +195,6 @@ def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """The whole branch-list run: save branches, review rows and failed documents in the
     three state tables below ``out_dir``, and report the run."""
     from berkas.plans.runs import run_branch_lists
-    from berkas.sources import store
 
     return run_branch_lists(spark, root, out_dir or store.scratch_folder(spark, "branch-lists"))
 
@@ -191,7 +202,6 @@ def branch_lists(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def branch_list_state(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Run the branch-list job on the state below ``state_dir`` and report the state by document."""
     from berkas.plans.runs import BRANCH_TABLES, open_state, run_branch_lists
-    from berkas.sources import store
 
     state_dir = state_dir or store.scratch_folder(spark, "branch-lists")
 

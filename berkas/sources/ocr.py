@@ -49,15 +49,20 @@ def read_blocks(responses: DataFrame) -> DataFrame:
 
     Only SUCCEEDED and PARTIAL_SUCCESS pages with a block list count. ``seq`` follows
     ``(response_no, position)`` across result pages; values are copied unchanged.
+
+    The pages are chosen from narrow columns alone. Blocks are flattened where they are
+    read, so no shuffle or sort ever holds a whole page, and then meet the chosen pages.
     """
-    pages = latest_job_pages(responses).filter(
-        F.col("job_status").isin(presets.GOOD_JOB_STATES) & F.col("blocks").isNotNull()
-    )
+    page = ["doc_key", "job_id", "response_no"]
+    readable = F.col("job_status").isin(presets.GOOD_JOB_STATES)
+    narrow = latest_job_pages(responses.select(*page, "received_at", "job_status", block_count().alias("_n")))
     before = Window.partitionBy("doc_key").orderBy("response_no").rowsBetween(Window.unboundedPreceding, -1)
-    pages = pages.withColumn("_offset", F.coalesce(F.sum(F.size("blocks")).over(before), F.lit(0)))
-    exploded = pages.select(
-        "doc_key", "job_id", "response_no", "_offset", F.posexplode("blocks").alias("_pos", "b")
-    )
+    chosen = narrow.filter(readable & F.col("_n").isNotNull()).select(*page, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rows = responses.filter(readable & F.col("blocks").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    flat = rows.select(*page, "_row", F.posexplode("blocks").alias("_pos", "b")).repartition("doc_key")
+    # of a page that was delivered again, the blocks of one row count
+    one = F.min("_row").over(Window.partitionBy(*page))
+    exploded = flat.join(chosen, page).withColumn("_one", one).filter(F.col("_row") == F.col("_one"))
     return exploded.select(
         "doc_key",
         "job_id",

@@ -1,13 +1,18 @@
 """The distributed ranking, and plan properties: no Cartesian products, Python only in
 header matching."""
 
+import datetime as dt
 import random
+import re
 
 import pytest
 from conftest import data_dir
 
 from berkas.functions.ranking import global_rank
 from berkas.plans import branch_lists, certificates, corpus, reports, review, rosters, tagged
+from berkas.schemas import table_schema
+from berkas.sources import ocr
+from berkas.sources.tables import Tables
 
 
 def test_global_rank_matches_a_sort(spark):
@@ -38,3 +43,21 @@ def test_plans_have_no_cartesian_products(spark, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if job not in (rosters.committee_rosters, rosters.triage_cells, review.gather_dead_letters):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_no_shuffle_carries_whole_result_pages(spark):
+    plan = ocr.read_blocks(Tables(spark, data_dir("sf0.001")).ocr_responses)
+    text = plan._jdf.queryExecution().explainString(plan._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\(\d+\) (?:Exchange|Sort)\nInput \[\d+\]: \[(.*)\]", text)
+    assert moved and not any("blocks#" in columns for columns in moved)
+
+
+def test_pages_delivered_twice_count_once(spark):
+    schema = table_schema("ocr_responses")
+    def page(job, no, at, n):
+        blocks = [{"Id": f"{job}{no}{i}", "BlockType": "LINE"} for i in range(n)]
+        return {"doc_key": "d", "job_id": job, "response_no": no, "job_status": "SUCCEEDED", "received_at": dt.datetime(2024, 1, at), "blocks": blocks}
+
+    pages = [page("a", 1, 1, 4), page("b", 1, 2, 3), page("b", 2, 3, 2), page("b", 1, 2, 3), page("b", 3, 2, 0)]
+    got = ocr.read_blocks(spark.createDataFrame(pages, schema).repartition(4)).select("seq", "block_id").collect()
+    assert sorted(map(tuple, got)) == [(0, "b10"), (1, "b11"), (2, "b12"), (3, "b20"), (4, "b21")]
