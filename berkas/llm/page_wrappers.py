@@ -43,6 +43,9 @@ ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|"
     r"notice|pager|pagination|popup|promo|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+# Names such as "with-sidebar" tell what a page or an article has, not what it is.
+HAVING = re.compile(r"(?:^|(?<=\s))(?:with|without|has|no)[_-]\S*", re.I)
+
 # Elements that a page itself declares as its article, and those whose text is part of one.
 ARTICLE_TAGS = {"article", "main"}
 TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
@@ -50,6 +53,8 @@ TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 ARTICLE_SHARE = 0.7
 # Text inside links counts as running text only by this share.
 LINK_SHARE = 0.1
+# Wrappers tell elements apart down to this depth; deeper ones count as part of theirs.
+DEEPEST = 100
 
 
 class Element:
@@ -105,33 +110,42 @@ def events(page: str) -> Iterator[tuple[str, str]]:
         yield "close", stack.pop()
 
 
-def is_aside(key: str) -> bool:
+def is_aside(key: str, in_article: bool = False) -> bool:
+    """Whether an element is none of the article; the header of an article itself is part of it."""
     tag, _, names = key.partition(" ")
-    return tag in ASIDE_TAGS or bool(ASIDE_WORDS.search(names))
+    if tag in ("html", "body", "main"):
+        return False
+    return tag in ASIDE_TAGS and not (in_article and tag == "header") or bool(ASIDE_WORDS.search(HAVING.sub("", names)))
 
 
 def page_element(page: str) -> Element:
     """The blocks of one page as an expression; text in asides and inline tags is folded in."""
     root = Element("")
-    stack, asides, links = [root], 0, 0
+    # of each open element: where its text goes, and whether it is an aside or an article
+    stack, depth, asides, articles, links = [(root, False, False)], 0, 0, 0, 0
     for kind, what in events(page):
         if kind == "open":
-            if what.split()[0] in INLINE:
+            tag, holder = what.split()[0], stack[-1][0]
+            if tag in INLINE:
                 links += what == "a"
-                stack.append(stack[-1])
+                stack.append((holder, False, False))
             else:
-                asides += is_aside(what)
-                stack[-1].parts.append(part := Element(what))
-                stack.append(part)
+                aside, article = is_aside(what, articles > 0), tag in ARTICLE_TAGS
+                depth, asides, articles = depth + 1, asides + aside, articles + article
+                if depth <= DEEPEST:
+                    holder.parts.append(part := Element(what))
+                    holder = part
+                stack.append((holder, aside, article))
         elif kind == "close":
-            done = stack.pop()
+            done, aside, article = stack.pop()
             if what in INLINE:
                 links -= what == "a"
             else:
-                asides -= is_aside(done.key)
-                done.parts = fold(done.parts)
+                if depth <= DEEPEST:
+                    done.parts = fold(done.parts)
+                depth, asides, articles = depth - 1, asides - aside, articles - article
         elif kind == "text" and not asides:
-            stack[-1].chars += len(what.strip()) * (LINK_SHARE if links else 1)
+            stack[-1][0].chars += len(what.strip()) * (LINK_SHARE if links else 1)
     root.parts = fold(root.parts)
     return root
 
@@ -188,7 +202,7 @@ def article_path(wrapper: Element) -> list[str]:
 def main_text(page: str, path: list[str]) -> str:
     """The article's blocks, one per line; the whole page's where it lacks the path."""
     for wanted in (path, []):
-        blocks, block, stack, depth, asides, found = [], [], [], 0, 0, not wanted
+        blocks, block, stack, depth, asides, articles, found = [], [], [], 0, 0, 0, not wanted
         for kind, what in events(page):
             tag = what.split()[0] if kind in ("open", "close", "void") else ""
             if kind == "text":
@@ -204,12 +218,12 @@ def main_text(page: str, path: list[str]) -> str:
                 inside = depth < len(wanted) and len(stack) == depth and wanted[depth] == what
                 depth += inside
                 found |= depth == len(wanted)
-                asides += is_aside(what) and not inside
-                stack.append((inside, is_aside(what) and not inside))
+                aside, article = is_aside(what, articles > 0) and not inside, tag in ARTICLE_TAGS
+                asides, articles = asides + aside, articles + article
+                stack.append((inside, aside, article))
             elif kind == "close":
-                inside, aside = stack.pop()
-                depth -= inside
-                asides -= aside
+                inside, aside, article = stack.pop()
+                depth, asides, articles = depth - inside, asides - aside, articles - article
         if found:
             return "\n".join(filter(None, (" ".join(b.split()) for b in [*blocks, "".join(block)])))
     return ""

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from berkas.llm import packing, token_counts, token_files
+from berkas.llm.scratch import Scratch
 from berkas.llm.tokenizing import read_tokenizer, text_encoder
 
 # Made-up texts with what tokenizers treat in their own way.
@@ -142,3 +143,16 @@ def test_empty_tables(spark):
 def test_empty_files(spark, scratch):
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/no-tokens", WORDS)
     assert token_files.read_tokens(spark, f"{scratch}/no-tokens").count() == 0
+
+
+@pytest.mark.parametrize("many_of_one_length", [False, True])
+def test_sequences_are_as_few_as_without_partitions(spark, many_of_one_length):
+    """Over several partitions, with repeated rows. Short documents reach the corpus's lower bound."""
+    rng = random.Random(2)
+    lengths = [rng.choice([rng.randrange(1, 2049), 300, 2048]) if many_of_one_length else min(2048, int(rng.lognormvariate(5.5, 1.2)) + 1) for _ in range(6000)]
+    pieces = spark.createDataFrame([(i // 2, 0, 0, n, 0) for i, n in enumerate(lengths)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    with Scratch(spark) as scratch:
+        packed = packing.pack_pieces(pieces, scratch, task_pieces=1_000).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    assert sum(r[1] for r in packed) == sum(lengths) and max(r[1] for r in packed) <= 2048
+    at_once = int(packing.best_fit_decreasing(np.array(lengths), 2048)[0].max()) + 1
+    assert len(packed) <= 1.002 * (at_once if many_of_one_length else packing.least_bins(np.array(lengths), 2048))
