@@ -3,7 +3,8 @@
 Documents are packed partition by partition with best-fit decreasing. A lower bound from
 dual feasible functions certifies a partition whose sequences cannot be fewer. Partitions
 with a gap to their bound put the contents of their unfilled sequences into a common
-exchange, are dealt anew over fewer partitions, and pack those documents again.
+exchange, the others those of their emptiest one. These documents are dealt anew over fewer
+partitions and packed again.
 
 Documents that have a place in an order, such as that of a mixture, are packed with their
 neighbours in it, and the sequences are numbered along it.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -29,13 +31,10 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 0
 SEQUENCE_TOKENS = 2048
 
-# Pieces that one task packs at once, most rounds of exchange, and the filled share from
-# which a sequence keeps its documents.
+# Pieces that one task packs at once.
 TASK_PIECES = 20_000
-ROUNDS = 3
 # Ordered pieces share sequences only within so many neighbours.
 STRETCH_PIECES = 1_000
-FULL_SHARE = 0.98
 BATCH_TEXTS = 500
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, place bigint"
@@ -108,8 +107,8 @@ def least_bins(lengths: np.ndarray, size: int) -> int:
 def pack_partitions(pieces: DataFrame, parts: int, turn: int, size: int, ordered: bool = False) -> DataFrame:
     """``pieces`` dealt over ``parts`` partitions and packed there.
 
-    ``settled`` tells which sequences stay: all of a certified partition, else those with
-    hardly any room left. ``ordered`` pieces are dealt and packed in stretches by place.
+    ``settled`` tells which sequences stay: those without any room left, and all but the
+    emptiest of a certified partition. ``ordered`` pieces are dealt and packed in stretches by place.
     """
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -123,8 +122,9 @@ def pack_partitions(pieces: DataFrame, parts: int, turn: int, size: int, ordered
             bins[i : i + step] = found + made
             made += int(found.max()) + 1
         filled = np.bincount(bins, weights=lengths)
-        certified = len(filled) == least_bins(lengths, size)
-        settled = (filled >= size * FULL_SHARE)[bins] | certified
+        settled = np.full(len(filled), len(filled) == least_bins(lengths, size))
+        settled[filled.argmin()] = False
+        settled = (settled | (filled == size))[bins]
         return group.assign(sequence_id=(turn << 56) + (key[0] << 24) + bins, offset=offsets, settled=settled)[PACKED_NAMES]
 
     if ordered:
@@ -148,14 +148,15 @@ def numbered_in_order(packed: DataFrame) -> DataFrame:
 def pack_pieces(pieces: DataFrame, scratch: Scratch, size: int = SEQUENCE_TOKENS, task_pieces: int = TASK_PIECES, ordered: bool = False) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` of each, in few sequences.
 
-    Partitions hold about ``task_pieces`` pieces, however many there are. A repacking of
-    exchanged documents counts only if it needs fewer sequences than before. ``ordered``
+    Partitions hold about ``task_pieces`` pieces, however many there are. Documents are
+    exchanged until every partition has as few sequences as its bound or a repacking needs
+    no fewer than before. ``ordered``
     pieces get sequences numbered from 0 along their ``place``.
     """
     pieces = scratch.save(pieces if ordered else pieces.withColumn("place", F.lit(None).cast("bigint")), "pieces")
     packed = scratch.save(pack_partitions(pieces, max(1, round(pieces.count() / task_pieces)), 0, size, ordered), "packed-0")
     result = packed
-    for turn in range(1, ROUNDS + 1):
+    for turn in count(1):
         loose = packed.filter("NOT settled")
         n, before = loose.agg(F.count("*"), F.count_distinct("sequence_id")).first()
         if before < 2:
