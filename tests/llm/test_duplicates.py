@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from berkas.llm import exact_dedup, near_duplicates
+from berkas.llm import exact_dedup, near_duplicates, regions
 
 SCHEMA = "doc_id long, text string, source string, kept string, n int"
 
@@ -94,6 +94,38 @@ def test_near_duplicates(spark, seed):
     assert {tuple(r) for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == components(texts)
 
 
+def related_texts(seed):
+    """One group of near copies, some at the edge of a link, among texts that share a passage but don't link."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    passage, texts = [word() for _ in range(90)], []
+    for _ in range(60):
+        texts.append([*passage, *(word() for _ in range(rng.choice([14, 20, 30])))])
+    for _ in range(60):
+        copy = list(rng.choice(texts))
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(len(copy))] = word()
+        texts.append(copy)
+    return [(i, " ".join(t)) for i, t in enumerate(texts, start=7)]
+
+
+def bridged_texts(seed):
+    """Two tight groups of copies far from each other, with a chain of edits between them."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    start, end = [word() for _ in range(100)], [word() for _ in range(100)]
+    texts = [[*base[:at], word(), *base[at + 1 :]] for at in range(100) for base in (start, end)]
+    texts += [end[:cut] + start[cut:] for cut in range(7, 100, 7)]
+    return [(i, " ".join(t)) for i, t in enumerate(texts, start=7)]
+
+
+@pytest.mark.parametrize("made", [related_texts, bridged_texts])
+def test_large_regions_are_joined_by_many_tasks(spark, monkeypatch, made):
+    monkeypatch.setattr(regions, "BLOCK_DOCS", 12)
+    texts = made(1) + [(i + 500, t) for i, t in near_copies(1)]
+    assert {tuple(r) for r in near_duplicates.near_duplicates(table(spark, texts)).collect()} == components(texts)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_region_join_is_exact(seed):
     """Clusters of edited sets, large enough for cells, windows and recursion."""
@@ -105,7 +137,7 @@ def test_region_join_is_exact(seed):
             own = own.copy()
             own[rng.integers(0, 40, rng.integers(0, 5))] = rng.integers(0, 2**40)
             sets.append(np.unique(own))
-    region = near_duplicates.Region(sets)
+    region = regions.Region(sets)
     region.join(np.arange(len(sets)))
     texts = [set(s.tolist()) for s in sets]
     least = list(range(len(sets)))
@@ -131,7 +163,7 @@ def test_links_between_components_that_outgrow_each_other():
     b = edited(y, 20, 10)
     sets = [edited(p, 99, 1) if place in (0, 2, 5, 8, 10, 13, 16, 19) else edited(b, 98, 1) for place in range(20)]
     sets[1], sets[3] = i, y
-    region = near_duplicates.Region([np.unique(np.array(s, np.uint64)) for s in sets])
+    region = regions.Region([np.unique(np.array(s, np.uint64)) for s in sets])
     region.join(np.arange(20))
     assert len(set(region.labels.tolist())) == 1
 
