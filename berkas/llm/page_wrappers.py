@@ -4,12 +4,13 @@ A wrapper is a union-free regular expression over the tags of a host's pages: el
 order, each required, optional or repeated, with slots for text. It starts as the first
 page; every further page is aligned with it, and a mismatch turns elements into optional
 or repeated ones and fixed strings into slots. Wrappers align with each other in the same
-way, so scan tasks infer their own and a host's pages never meet in one task.
+way, so scan tasks infer their own and a host's pages never meet in one task. A string stays
+fixed while every page has it; such welcome and legal lines belong to the host, not to articles.
 
 The wrapper also counts the text that its slots hold over all pages. The innermost element
 that holds nearly all running text of the host, and every heading and paragraph, is its
-article; a page's main text is what that element contains, without the menus, adverts and
-forms inside it.
+article; a page's main text is what that element contains, without fixed strings and the
+menus, adverts and forms inside it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,23 +57,30 @@ ARTICLE_SHARE = 0.7
 LINK_SHARE = 0.1
 # Wrappers tell elements apart down to this depth; deeper ones count as part of theirs.
 DEEPEST = 100
+# Strings count as fixed once so many pages with different texts have them all.
+FIXED_PAGES = 5
 
 
 class Element:
-    """An element of a page or a wrapper: its parts in order, and the text directly in it."""
+    """An element of a page or a wrapper: its parts in order, and the text directly in it.
 
-    __slots__ = ("key", "parts", "chars", "optional", "repeated")
+    The outermost one also has the strings that all its pages share, and up to
+    ``FIXED_PAGES`` of their different texts, both as hashes.
+    """
+
+    __slots__ = ("key", "parts", "chars", "optional", "repeated", "fixed", "texts")
 
-    def __init__(self, key: str, parts=(), chars: float = 0.0, optional: bool = False, repeated: bool = False):
+    def __init__(self, key: str, parts=(), chars: float = 0.0, optional: bool = False, repeated: bool = False, fixed=(), texts=()):
         self.key, self.parts, self.chars, self.optional, self.repeated = key, list(parts), chars, optional, repeated
+        self.fixed, self.texts = frozenset(fixed), frozenset(texts)
 
     def packed(self) -> list:
-        return [self.key, [p.packed() for p in self.parts], self.chars, self.optional, self.repeated]
+        return [self.key, [p.packed() for p in self.parts], self.chars, self.optional, self.repeated, sorted(self.fixed), sorted(self.texts)]
 
     @staticmethod
     def unpacked(data: list) -> "Element":
-        key, parts, chars, optional, repeated = data
-        return Element(key, map(Element.unpacked, parts), chars, optional, repeated)
+        key, parts, *rest = data
+        return Element(key, map(Element.unpacked, parts), *rest)
 
     def text(self) -> float:
         return self.chars + sum(p.text() for p in self.parts)
@@ -118,12 +127,21 @@ def is_aside(key: str, in_article: bool = False) -> bool:
     return tag in ASIDE_TAGS and not (in_article and tag == "header") or bool(ASIDE_WORDS.search(HAVING.sub("", names)))
 
 
+def string_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
+
+
 def page_element(page: str) -> Element:
     """The blocks of one page as an expression; text in asides and inline tags is folded in."""
     root = Element("")
     # of each open element: where its text goes, and whether it is an aside or an article
     stack, depth, asides, articles, links = [(root, False, False)], 0, 0, 0, 0
+    blocks: list[list[str]] = [[]]
     for kind, what in events(page):
+        if kind != "text" and what.split()[0] not in INLINE:
+            blocks.append([])
+        elif what == "br":
+            blocks[-1].append(" ")
         if kind == "open":
             tag, holder = what.split()[0], stack[-1][0]
             if tag in INLINE:
@@ -146,7 +164,11 @@ def page_element(page: str) -> Element:
                 depth, asides, articles = depth - 1, asides - aside, articles - article
         elif kind == "text" and not asides:
             stack[-1][0].chars += len(what.strip()) * (LINK_SHARE if links else 1)
+            blocks[-1].append(what)
     root.parts = fold(root.parts)
+    lines = list(filter(None, (" ".join("".join(b).split()) for b in blocks)))
+    if lines:
+        root.fixed, root.texts = frozenset(map(string_hash, lines)), frozenset([string_hash("\n".join(lines))])
     return root
 
 
@@ -172,7 +194,10 @@ def align(a: Element, b: Element) -> Element:
             for part in a.parts[i:j] + b.parts[k:m]:
                 part.optional = True
                 parts.append(part)
-    return Element(a.key, fold(parts), a.chars + b.chars, a.optional or b.optional, a.repeated or b.repeated)
+    # pages without text leave the strings of the others as they are
+    fixed = a.fixed & b.fixed if a.texts and b.texts else a.fixed | b.fixed
+    texts = sorted(a.texts | b.texts)[:FIXED_PAGES]
+    return Element(a.key, fold(parts), a.chars + b.chars, a.optional or b.optional, a.repeated or b.repeated, fixed, texts)
 
 
 def has_article_text(element: Element) -> bool:
@@ -199,8 +224,11 @@ def article_path(wrapper: Element) -> list[str]:
     return path
 
 
-def main_text(page: str, path: list[str]) -> str:
-    """The article's blocks, one per line; the whole page's where it lacks the path."""
+def main_text(page: str, path: list[str], fixed: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, one per line; the whole page's where it lacks the path.
+
+    Strings that are ``fixed`` for the host are left out, unless they are most of the text.
+    """
     for wanted in (path, []):
         blocks, block, stack, depth, asides, articles, found = [], [], [], 0, 0, 0, not wanted
         for kind, what in events(page):
@@ -225,7 +253,9 @@ def main_text(page: str, path: list[str]) -> str:
                 inside, aside, article = stack.pop()
                 depth, asides, articles = depth - inside, asides - aside, articles - article
         if found:
-            return "\n".join(filter(None, (" ".join(b.split()) for b in [*blocks, "".join(block)])))
+            lines = list(filter(None, (" ".join(b.split()) for b in [*blocks, "".join(block)])))
+            own = [line for line in lines if string_hash(line) not in fixed] if fixed else lines
+            return "\n".join(own if 2 * sum(map(len, own)) >= sum(map(len, lines)) else lines)
     return ""
 
 
@@ -234,9 +264,9 @@ def host_of(url: str = "url"):
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host of ``pages`` (url, html) its wrapper, and the path to its article.
+    """Per host of ``pages`` (url, html) its wrapper, the path to its article and its fixed strings.
 
-    Every page takes part. Columns: host, path (array of keys), wrapper (JSON).
+    Every page takes part. Columns: host, path (array of keys), fixed (array of hashes), wrapper (JSON).
     """
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,10 +282,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         wrapper = found[0]
         for other in found[1:]:
             wrapper = align(wrapper, other)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "path": [article_path(wrapper)], "wrapper": [json.dumps(wrapper.packed())]})
+        fixed = sorted(wrapper.fixed) if len(wrapper.texts) == FIXED_PAGES else []
+        return pd.DataFrame({"host": group["host"].iloc[:1], "path": [article_path(wrapper)], "fixed": [fixed], "wrapper": [json.dumps(wrapper.packed())]})
 
     known = pages.filter("html IS NOT NULL").select(host_of().alias("host"), "html")
-    return known.mapInPandas(partial, "host string, wrapper string").groupBy("host").applyInPandas(whole, "host string, path array<string>, wrapper string")
+    return known.mapInPandas(partial, "host string, wrapper string").groupBy("host").applyInPandas(whole, "host string, path array<string>, fixed array<long>, wrapper string")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -265,13 +296,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def extract(htmls: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, [] if p is None else list(p)) for h, p in zip(htmls, paths)], dtype=object)
+    def extract(htmls: pd.Series, paths: pd.Series, fixed: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, [] if p is None else list(p), frozenset(() if f is None else f.tolist())) for h, p, f in zip(htmls, paths, fixed)], dtype=object)
 
     with Scratch(pages.sparkSession) as scratch:
-        paths = scratch.keep(infer_wrappers(pages).select("host", "path"))
+        paths = scratch.keep(infer_wrappers(pages).select("host", "path", "fixed"))
     found = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of().alias("host")).join(paths, "host", "left")
-    return found.select("page_id", "url", extract("html", "path").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return found.select("page_id", "url", extract("html", "path", "fixed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
