@@ -54,17 +54,22 @@ def frame_schedule(lanes: DataFrame) -> DataFrame:
     return slots.select("frame", F.col("l.lane").alias("lane"), F.col("l.share").alias("share"), "slot").withColumn("turn", turn)
 
 
-def source_lanes(counts: DataFrame, evenness: float, slots: int) -> DataFrame:
+def source_lanes(counts: DataFrame, evenness: float, slots: int, shares: dict[str, float] | None = None) -> DataFrame:
     """Sources with their lane. Sources too small for a slot of their own share lane ''.
 
-    ``counts``: source, n. A source's target is n ** evenness, scaled to ``slots``.
+    ``counts``: source, n. A source's target is its share of ``slots``; sources without one
+    divide what the ``shares`` leave, in proportion to n ** evenness.
     """
-    total = counts.agg(F.sum(F.pow("n", F.lit(evenness)))).first()[0]
-    target = F.lit(slots) * F.pow("n", F.lit(evenness)) / F.lit(total or 1.0)
+    given = F.create_map(*(F.lit(x) for pair in (shares or {}).items() for x in pair)).cast("map<string,double>")
+    counts = counts.withColumn("share", F.try_element_at(given, F.col("source")))
+    total = counts.filter("share IS NULL").agg(F.sum(F.pow("n", F.lit(evenness)))).first()[0]
+    left = max(0.0, 1.0 - sum((shares or {}).values()))
+    target = F.lit(slots) * F.coalesce("share", F.lit(left) * F.pow("n", F.lit(evenness)) / F.lit(total or 1.0))
     return counts.select("source", "n", target.alias("target"), F.when(target >= 1, F.concat(F.lit("="), F.col("source"))).otherwise("").alias("lane"))
 
 
-def mix_sources(docs: DataFrame, source: str = "source", evenness: float = EVENNESS, slots: int = FRAME_SLOTS, block_docs: int = BLOCK_DOCS) -> DataFrame:
+def mix_sources(docs: DataFrame, source: str = "source", evenness: float = EVENNESS, slots: int = FRAME_SLOTS, block_docs: int = BLOCK_DOCS,
+                shares: dict[str, float] | None = None) -> DataFrame:
     """The place of every row of ``docs`` (doc_id, source) in the mixture.
 
     Columns: doc_id, source, slot, place. Reading by (slot, place) gives the mixture: a
@@ -72,6 +77,9 @@ def mix_sources(docs: DataFrame, source: str = "source", evenness: float = EVENN
     it is less than one block away from its share of the slots; its later slots stay
     empty and the others keep their proportions. Every row appears once. Rows without a
     source or with an empty one count as one source; repeated rows get places of their own.
+
+    ``shares`` sets the target weights of sources, from 0 to 1 of the mixture and rounded to
+    whole slots. The other sources divide the rest by ``evenness``, and have one slot at least.
     """
     with Scratch(docs.sparkSession) as scratch:
         # a hash of the id deals even a source with most of the documents over many tasks
@@ -79,7 +87,7 @@ def mix_sources(docs: DataFrame, source: str = "source", evenness: float = EVENN
         name = F.coalesce(F.col(source).cast("string"), F.lit(""))
         rows = docs.select("doc_id", F.col(source).alias("own_source"), name.alias("source"), part.alias("part"))
         parts = scratch.save(rows.groupBy("source", "part").agg(F.count("*").alias("n")), "parts")
-        lanes = scratch.save(source_lanes(parts.groupBy("source").agg(F.sum("n").alias("n")), evenness, slots), "lanes")
+        lanes = scratch.save(source_lanes(parts.groupBy("source").agg(F.sum("n").alias("n")), evenness, slots, shares), "lanes")
         shares = lanes.groupBy("lane").agg(F.greatest(F.lit(1), F.round(F.sum("target"))).cast("int").alias("share"))
         schedule = scratch.save(frame_schedule(shares), "schedule")
 
@@ -98,12 +106,12 @@ def mix_sources(docs: DataFrame, source: str = "source", evenness: float = EVENN
         return scratch.keep(timed.select("doc_id", F.col("own_source").alias("source"), slot.cast("long").alias("slot"), "place"))
 
 
-def in_mixed_order(docs: DataFrame, source: str = "source") -> DataFrame:
+def in_mixed_order(docs: DataFrame, source: str = "source", shares: dict[str, float] | None = None) -> DataFrame:
     """``docs`` sorted into the mixture, so that files read one after another follow it.
 
     Rows that share a doc_id and source take the first place of those rows.
     """
-    places = mix_sources(docs, source).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.struct("slot", "place").alias("_at"))
+    places = mix_sources(docs, source, shares=shares).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.struct("slot", "place").alias("_at"))
     first = places.groupBy("_id", "_source").agg(F.min("_at").alias("_at"))
     same = docs["doc_id"].eqNullSafe(first["_id"]) & docs[source].eqNullSafe(first["_source"])
     return docs.join(first, same).orderBy(first["_at"]).select(*(docs[c] for c in docs.columns))

@@ -154,3 +154,16 @@ def test_empty_and_repeated_rows(spark):
     assert quality_rules.judge_documents(empty).count() == mixing.mix_sources(empty).count() == mixing.in_mixed_order(empty).count() == 0
     repeated = spark.createDataFrame([(1, "a", "s")] * 3 + [(None, None, None)] * 2, schema)
     assert quality_rules.judge_documents(repeated).count() == mixing.mix_sources(repeated).count() == mixing.in_mixed_order(repeated).count() == 5
+
+
+def test_mixture_follows_given_weights(spark):
+    """Each source stays within a block of its weight until it runs out; the others divide the rest."""
+    sizes = {"a": 600, "b": 900, "c": 400, "d": 400}
+    rows = [(i, name) for name, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    got = mixing.mix_sources(docs, slots=20, block_docs=2, shares={"a": 0.5, "b": 0.3, "absent": 0.0}).collect()
+    assert sorted((r.source, r.doc_id) for r in got) == sorted((name, i) for i, name in rows)
+    slots = {name: {r.slot for r in got if r.source == name} for name in sizes}
+    for name, weight in {"a": 0.5, "b": 0.3, "c": 0.1, "d": 0.1}.items():
+        for end in range(1, 600):
+            assert abs(sum(slot < end for slot in slots[name]) - weight * end) < 1
