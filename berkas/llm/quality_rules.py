@@ -113,27 +113,40 @@ def host_rates(judged: DataFrame, host: str) -> DataFrame:
     return hosts.withColumn("failure_rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
 
 
-def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per row of ``docs`` (doc_id, text, host): the measures, base_failed and kept.
-
-    A document is kept when it passes the base rules and its host is not dropped, which
-    depends on all rules. A
-    document without a host is judged on its own; a NULL text is empty and fails.
-    """
+def row_verdicts(docs: DataFrame, host: str) -> DataFrame:
+    """``judge_documents`` with ``text_key``, which names a row's text and host where its doc_id can't."""
     with Scratch(docs.sparkSession) as scratch:
-        judged = scratch.save(with_measures(docs.select("doc_id", "text", F.col(host).alias("_host"))).drop("text"), "measures")
+        rows = docs.select("doc_id", "text", F.col(host).alias("_host"), text_key(F.col("text"), F.col(host)).alias("text_key"))
+        judged = scratch.save(with_measures(rows).drop("text"), "measures")
         bad = host_rates(judged, "_host").filter(F.col("failure_rate") >= HOST_FAILURE_RATE).select("_host", F.lit(True).alias("_bad"))
         found = judged.join(scratch.save(bad, "hosts"), "_host", "left")
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
         kept = ~F.col("_base_failed") & F.col("_bad").isNull()
-        return scratch.keep(found.select("doc_id", *(F.col(f"_{c}").alias(c) for c in names), kept.alias("kept")))
+        return scratch.keep(found.select("doc_id", *(F.col(f"_{c}").alias(c) for c in names), kept.alias("kept"), "text_key"))
+
+
+def text_key(text: Column, host: Column) -> Column:
+    return F.xxhash64(text, F.lit("of"), host)
+
+
+def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Per row of ``docs`` (doc_id, text, host): the measures, base_failed and kept.
+
+    A document is kept when it passes the base rules and its host is not dropped, which
+    depends on all rules. A document without a host is judged on its own; a NULL text is
+    empty and fails.
+    """
+    return row_verdicts(docs, host).drop("text_key")
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, with their columns."""
-    verdicts = judge_documents(docs, host)
-    dropped = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("NOT kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that ``judge_documents`` keeps, with their columns.
+
+    Each row is judged by its own text, also without a doc_id or with that of another row.
+    """
+    dropped = row_verdicts(docs, host).filter("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (text_key(docs["text"], docs[host]) == dropped["_key"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

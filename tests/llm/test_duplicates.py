@@ -174,6 +174,15 @@ def test_one_of_each_group_stays(spark):
     assert {r.doc_id for r in left.collect()} == {least for _, _, least in components(texts)}
 
 
+def test_rows_without_doc_id_leave_near_duplicate_groups(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words[:-1] + ["end"]), " ".join(reversed(words))
+    rows = [(7, " ".join(words), "a"), (None, near, "b"), (None, other, "c"), (None, other + " end", "d"), (None, None, "e")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, _key string"))
+    kept = "".join(sorted(r._key for r in left.collect()))
+    assert left.columns == ["doc_id", "text", "_key"] and kept in ("ace", "ade")
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(empty).count() == near_duplicates.near_duplicates(empty).count() == 0

@@ -58,6 +58,13 @@ def test_hosts_that_mostly_fail_are_dropped(hosts):
     assert left.columns == hosts.columns and {r.doc_id for r in left.collect()} == kept
 
 
+def test_rows_without_a_doc_id_of_their_own_are_judged(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, good, "h"), (None, "short", "h"), (None, None, None), (3, good, "h"), (3, "short", "h"), (4, good, "h")]
+    left = quality_rules.drop_low_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, good), (3, good), (4, good)]
+
+
 @pytest.mark.parametrize("noise", [
     " ".join(f"word{i}#$%" for i in range(80)),
     "\n".join([" ".join(f"word{i}" for i in range(80)), *["read more"] * 4]),
