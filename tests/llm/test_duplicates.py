@@ -194,3 +194,21 @@ def test_one_row_of_each_text_stays(spark):
     left = exact_dedup.drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "c"), (3, "a b"), (7, "d"), (7, "e"), (8, "")]
+
+
+def test_sets_of_texts_hashed_together(monkeypatch):
+    rng = random.Random(5)
+    words = ["a", "A", "a\x00", "eightabc", "ninechars", "x" * 64, "x" * 65, "x" * 66, "é", "Straße", "\x1c", "\x85", "日本語"]
+    texts = [None, "", " \n", *words] + ["".join(rng.choice(words) + rng.choice([" ", "\t\n", "\x0b"]) for _ in range(rng.randrange(30))) for _ in range(300)]
+
+    def plain(text):
+        split = (text or "").encode().lower().split()
+        return {tuple(split[i : i + 5]) for i in range(max(1, len(split) - 4))} if split else set()
+
+    names = {}
+    for size in 1, 500, 100_000:
+        monkeypatch.setattr(regions, "CALL_BYTES", size)
+        for text, found in zip(texts, regions.shingle_sets(texts), strict=True):
+            assert len(found) == len(plain(text)) and (found[1:] > found[:-1]).all()
+            assert names.setdefault(frozenset(plain(text)), found.tobytes()) == found.tobytes()
+    assert len(set(names.values())) == len(names)
