@@ -7,11 +7,13 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-# Most distinct runs a task remembers the ids of.
+# Most distinct words and runs a task remembers, and the longest of them.
 MEMORY_RUNS = 1_000_000
+MEMORY_CHARS = 40
 
 # How the tokenizer splits a text into the runs that it encodes on their own.
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,12 +35,13 @@ def load(definition: str):
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=1)  # tasks of one worker share what they remember
 def text_encoder(definition: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit integers.
 
     For tokenizers that lower-case, drop white space and split texts into ``RUNS``: there
-    the ids of a text are those of its runs in a row, so each distinct run is encoded
-    once. A text with other than common characters, or one that spells a special token,
+    the ids of a text are those of its runs in a row. No run goes over white space, so each
+    distinct word is split once, and each distinct run encoded once. A text with other than common characters, or one that spells a special token,
     is encoded as it is.
     """
     import numpy as np
@@ -53,22 +56,32 @@ def text_encoder(definition: str) -> Callable[[str | None], bytes]:
     merge = tokenizer.model.tokenize
     names = [t["content"].lower() for t in rules["added_tokens"]]
 
-    class Known(dict):
+    class Runs(dict):
         def __missing__(self, run: str) -> bytes:
             # the model reads bytes written as characters; those of ASCII are themselves
             letters = run if run.isascii() else to_bytes.pre_tokenize_str(run)[0][0]
-            ids = self[run] = array("I", [token.id for token in merge(letters)]).tobytes()
+            ids = array("I", [token.id for token in merge(letters)]).tobytes()
+            if len(run) <= MEMORY_CHARS:
+                self[run] = ids
             return ids
 
-    known = Known()
+    class Words(dict):
+        def __missing__(self, word: str) -> bytes:
+            ids = b"".join(map(runs.__getitem__, COMMON_RUNS.findall(word)))
+            if len(word) <= MEMORY_CHARS:
+                self[word] = ids
+            return ids
+
+    runs, words = Runs(), Words()
 
     def encode(text: str | None) -> bytes:
         text = text or ""
         lower = text.lower()
         if not COMMON_TEXT.fullmatch(text) or any(name in lower for name in names):
             return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(known) > MEMORY_RUNS:
-            known.clear()
-        return b"".join(map(known.__getitem__, COMMON_RUNS.findall(lower)))
+        if len(runs) + len(words) > MEMORY_RUNS:
+            runs.clear()
+            words.clear()
+        return b"".join(map(words.__getitem__, lower.split()))
 
     return encode

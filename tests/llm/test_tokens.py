@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from berkas.llm import packing, token_counts, token_files
+from berkas.llm import packing, token_counts, token_files, tokenizing
 from berkas.llm.scratch import Scratch
 from berkas.llm.tokenizing import read_tokenizer, text_encoder
 
@@ -51,6 +51,14 @@ def test_safe_cuts_keep_the_count(text, size):
     assert sum(len(BYTE_TOKENIZER.encode(p, add_special_tokens=False)) for p in cut) == len(BYTE_TOKENIZER.encode(text, add_special_tokens=False))
 
 
+def test_encoder_with_little_memory(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_RUNS", 3)
+    monkeypatch.setattr(tokenizing, "MEMORY_CHARS", 4)
+    encode = tokenizing.text_encoder.__wrapped__(WORDS)
+    for text in ["It's one, two, three.", "three, two", "one-by-one seventeen seventeen"] * 2:
+        assert encode(text) == ids(text, 0)[:-1].tobytes()
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.createDataFrame([(7 * i % 16, t, "x") for i, t in enumerate(ODD)], "doc_id long, text string, ids string").repartition(3)
