@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -51,6 +52,26 @@ def test_safe_cuts_keep_the_count(text, size):
     assert sum(len(BYTE_TOKENIZER.encode(p, add_special_tokens=False)) for p in cut) == len(BYTE_TOKENIZER.encode(text, add_special_tokens=False))
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=st.one_of(st.sampled_from("aB'.5é  \n\t\x1c\xa0"), st.characters(codec="utf-8")), max_size=40))
+def test_word_by_word_counts(text):
+    assert token_counts.text_counter(BYTES)(text) == len(BYTE_TOKENIZER.encode(text, add_special_tokens=False))
+
+
+def test_known_words_are_not_tokenized_again():
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghij", k=9)) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(300)]
+
+    def timed(count):
+        start = time.process_time()
+        return [count(text) for text in texts], time.process_time() - start
+
+    want, slow = timed(lambda text: len(BYTE_TOKENIZER.encode(text, add_special_tokens=False)))
+    found, fast = timed(token_counts.text_counter(BYTES))
+    assert found == want and fast < slow / 2
+
+
 def test_encoder_with_little_memory(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_RUNS", 3)
     monkeypatch.setattr(tokenizing, "MEMORY_CHARS", 4)
